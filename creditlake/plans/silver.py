@@ -295,20 +295,22 @@ def silver_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return null_profile(silver_from_folder(spark, source_dir))
 
 
-# Reference SQL (DuckDB dialect) of the silver rows, over views ``credit_train``
-# and ``credit_test``.  It states the same rules row by row with window
-# functions so the DataFrame plan can be checked against an independent
-# formulation.
-def _missing(c: str) -> str:
+# Reference SQL (DuckDB dialect) over views ``credit_train`` and ``credit_test``.
+# It states the cleaning rules row by row with window functions, independently
+# of the DataFrame plan above, so tests can compare the two.  ``CLEANING_STAGES``
+# is a list of common table expressions, one per stage of the chain; each
+# constant below selects from the stage it describes.
+def _missing_sql(c: str) -> str:
     tokens = ", ".join("'" + t + "'" for t in ("", *NA_TOKENS))
     return f"CASE WHEN {c} IN ({tokens}) OR regexp_matches({c}, '{BLANK_PATTERN}') THEN NULL ELSE {c} END"
 
 
-def _parsed(c: str) -> str:
+def parsed_sql(c: str) -> str:
+    """SQL for the strict number parse of ``c``."""
     return f"CASE WHEN regexp_matches({c}, '{NUMBER_PATTERN}') THEN TRY_CAST(trim({c}) AS DOUBLE) END"
 
 
-def _first_known(c: str) -> str:
+def _first_known_sql(c: str) -> str:
     return (
         f"coalesce({c}, CASE WHEN Customer_ID IS NOT NULL THEN first_value({c} IGNORE NULLS) OVER ("
         "PARTITION BY Customer_ID ORDER BY source_rank, line_no "
@@ -316,21 +318,8 @@ def _first_known(c: str) -> str:
     )
 
 
-def _silver_sql(compat: bool = False) -> str:
-    data = [c for c in RAW_COLUMNS if c != LABEL]
-    test_cols = ", ".join(data)
-    cleaned = ", ".join(f"{_missing(c)} AS {c}" for c in RAW_COLUMNS)
-    numeric_rest = [c for c in NUMERIC_COLUMNS if c != "Age"]
-    typed_cols = []
-    for c in RAW_COLUMNS:
-        if c in numeric_rest:
-            expr = _parsed(c)
-            if c == "Num_Bank_Accounts":
-                expr = f"CASE WHEN ({expr}) >= 0 THEN {expr} END"
-            typed_cols.append(f"{expr} AS {c}")
-        elif c != "Age":
-            typed_cols.append(c)
-    final = []
+def _silver_select(compat: bool) -> str:
+    out = []
     for c in SILVER_COLUMNS:
         if c == LABEL:
             expr = f"coalesce({LABEL}, '{NOT_ANALYZED}')"
@@ -341,43 +330,96 @@ def _silver_sql(compat: bool = False) -> str:
         if compat and c in SILVER_TEXT_COLUMNS:
             token = "CASE WHEN Customer_ID IS NOT NULL THEN 'None' ELSE 'nan' END" if c in GROUP_FILLED_TEXT else "'nan'"
             expr = f"coalesce({expr}, {token})"
-        final.append(f"{expr} AS {c}")
-    return f"""
-WITH raw AS (
-  SELECT 'test' AS source, 0 AS source_rank, line_no, {test_cols}, CAST(NULL AS VARCHAR) AS {LABEL}
+        out.append(f"{expr} AS {c}")
+    return ", ".join(out)
+
+
+def _typed_select() -> str:
+    out = []
+    for c in RAW_COLUMNS:
+        if c == "Age":
+            continue
+        if c in NUMERIC_COLUMNS:
+            expr = parsed_sql(c)
+            if c == "Num_Bank_Accounts":
+                expr = f"CASE WHEN ({expr}) >= 0 THEN {expr} END"
+            out.append(f"{expr} AS {c}")
+        else:
+            out.append(c)
+    return ", ".join(out)
+
+
+_DATA = ", ".join(c for c in RAW_COLUMNS if c != LABEL)
+
+# Stages of the cleaning chain as common table expressions:
+# landed (as read) -> nulled -> kept (first per customer-month) -> filled (text
+# rules) -> typed (parsed) -> aged (age repaired) -> silver -> silver_compat.
+CLEANING_STAGES = f"""
+landed AS (
+  SELECT 'test' AS source, 0 AS source_rank, line_no, {_DATA}, CAST(NULL AS VARCHAR) AS {LABEL}
   FROM credit_test
   UNION ALL
-  SELECT 'train', 1, line_no, {test_cols}, {LABEL} FROM credit_train
+  SELECT 'train', 1, line_no, {_DATA}, {LABEL} FROM credit_train
 ),
-nulled AS (SELECT source, source_rank, line_no, {cleaned} FROM raw),
+nulled AS (SELECT source, source_rank, line_no, {", ".join(f"{_missing_sql(c)} AS {c}" for c in RAW_COLUMNS)} FROM landed),
 kept AS (
   SELECT * FROM nulled
   QUALIFY row_number() OVER (PARTITION BY Customer_ID, Month ORDER BY source_rank, line_no) = 1
 ),
-placeholder AS (
-  SELECT * REPLACE (CASE WHEN Occupation = '{OCCUPATION_PLACEHOLDER}' THEN NULL ELSE Occupation END AS Occupation)
-  FROM kept
-),
 filled AS (
   SELECT * REPLACE (
-    {_first_known('Name')} AS Name,
-    {_first_known('Annual_Income')} AS Annual_Income,
-    {_first_known('Occupation')} AS Occupation,
-    {_first_known('Type_of_Loan')} AS Type_of_Loan,
+    {_first_known_sql('Name')} AS Name,
+    {_first_known_sql('Annual_Income')} AS Annual_Income,
+    {_first_known_sql(f"CASE WHEN Occupation = '{OCCUPATION_PLACEHOLDER}' THEN NULL ELSE Occupation END")} AS Occupation,
+    {_first_known_sql('Type_of_Loan')} AS Type_of_Loan,
     coalesce(Num_of_Delayed_Payment, '0') AS Num_of_Delayed_Payment,
     CASE WHEN coalesce(Amount_invested_monthly, '0') = '{INVESTMENT_PLACEHOLDER}' THEN '{INVESTMENT_PLACEHOLDER_VALUE}'
          ELSE coalesce(Amount_invested_monthly, '0') END AS Amount_invested_monthly
-  ) FROM placeholder
+  ) FROM kept
 ),
-typed AS (
-  SELECT source, source_rank, line_no, {", ".join(typed_cols)}, {_parsed('Age')} AS age_parsed FROM filled
-),
-aged AS (
-  SELECT *, {_first_known('age_parsed')} AS Age FROM typed
-)
-SELECT {", ".join(final)} FROM aged WHERE Age BETWEEN 18 AND 100
+typed AS (SELECT source, source_rank, line_no, {_typed_select()}, {parsed_sql('Age')} AS age_parsed FROM filled),
+aged AS (SELECT *, {_first_known_sql('age_parsed')} AS Age FROM typed),
+silver AS (SELECT {_silver_select(False)} FROM aged WHERE Age BETWEEN {AGE_RANGE[0]} AND {AGE_RANGE[1]}),
+silver_compat AS (SELECT {_silver_select(True)} FROM aged WHERE Age BETWEEN {AGE_RANGE[0]} AND {AGE_RANGE[1]})
 """
 
 
-SILVER_ROWS_SQL = _silver_sql()
-SILVER_ROWS_COMPAT_SQL = _silver_sql(compat=True)
+def with_stages(select: str) -> str:
+    """A full query: the cleaning stages followed by ``select``."""
+    return f"WITH {CLEANING_STAGES}\n{select}"
+
+
+SILVER_ROWS_SQL = with_stages("SELECT * FROM silver")
+SILVER_ROWS_COMPAT_SQL = with_stages("SELECT * FROM silver_compat")
+FIRST_ROWS_SQL = with_stages("SELECT Customer_ID, Month, source, line_no FROM kept")
+GROUP_FILLED_TEXT_SQL = with_stages(
+    "SELECT Customer_ID, Month, Name, Annual_Income, Occupation, Type_of_Loan FROM filled"
+)
+REPAIRED_AGES_SQL = with_stages(
+    "SELECT Customer_ID, Month, Age, (age_parsed IS NULL AND Age IS NOT NULL) AS filled FROM aged"
+)
+AGES_IN_RANGE_SQL = with_stages(
+    f"SELECT Customer_ID, Month, Age FROM aged WHERE Age BETWEEN {AGE_RANGE[0]} AND {AGE_RANGE[1]}"
+)
+AGE_REJECTS_SQL = with_stages(
+    "SELECT Customer_ID, Month, Age, source, line_no FROM aged "
+    f"WHERE Age IS NULL OR NOT (Age BETWEEN {AGE_RANGE[0]} AND {AGE_RANGE[1]})"
+)
+LABELLED_SCORES_SQL = with_stages("SELECT Customer_ID, Month, Credit_Score FROM silver")
+DERIVED_SALARIES_SQL = with_stages("SELECT Customer_ID, Month, Monthly_Inhand_Salary FROM silver")
+STORED_TEXT_SQL = with_stages("SELECT Customer_ID, Month, Name, Occupation, Type_of_Loan FROM silver_compat")
+SILVER_NULL_PROFILE_SQL = with_stages(
+    "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls FROM silver"
+        for c in SILVER_COLUMNS
+    )
+)
+COERCION_FAILURES_SQL = with_stages(
+    "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, count({c}) AS present, "
+        f"count({c}) FILTER (WHERE NOT regexp_matches({c}, '{NUMBER_PATTERN}')) AS failures, "
+        f"count(DISTINCT {c}) FILTER (WHERE NOT regexp_matches({c}, '{NUMBER_PATTERN}')) AS distinct_failures "
+        "FROM filled"
+        for c in NUMERIC_COLUMNS
+    )
+)
