@@ -37,7 +37,7 @@ from creditlake.plans.schema import (
     PROFILE_KEY,
     RECORD_KEY,
 )
-from creditlake.plans.silver import publish_silver, silver_from_folder
+from creditlake.plans.silver import CLEANING_STAGES, month_no_sql, publish_silver, silver_from_folder
 from creditlake.sources import Lake, export_tables, load_star, read_raw_sources
 
 DIMENSION_ATTRIBUTES: dict[str, tuple[str, tuple[str, ...]]] = {
@@ -297,3 +297,109 @@ def customer_tenure(spark: SparkSession, source_dir: str) -> DataFrame:
     fact = star_from_folder(spark, source_dir)[FACT]
     return month_tenure(fact, month_number(F.col("Month")))
 
+
+
+# Reference SQL (DuckDB dialect) over views ``credit_train`` and ``credit_test``.
+# ``STAR_STAGES`` continues the cleaning stages with the four star tables, built
+# from silver (default keys) and from the compatibility silver (keys that skip
+# nulls); each constant below selects from them.
+_DOUBLE_ATTRIBUTES = {"Changed_Credit_Limit", "Num_of_Loan", "Num_Bank_Accounts", "Num_Credit_Card"}
+
+
+def key_sql(attrs: Sequence[str], compat: bool = False) -> str:
+    """SQL for the content key of ``attrs``; ``compat`` skips null attributes."""
+    texts = []
+    for a in attrs:
+        t = f"CASE WHEN {a} = 0 THEN '0.0' ELSE CAST({a} AS VARCHAR) END" if a in _DOUBLE_ATTRIBUTES else a
+        texts.append(t if compat else f"coalesce({t}, '<null>')")
+    return f"md5(concat_ws('||', {', '.join(texts)}))"
+
+
+def _star_sql(silver: str, suffix: str, compat: bool) -> str:
+    profile, banking = ", ".join(PROFILE_ATTRIBUTES), ", ".join(BANKING_ATTRIBUTES)
+    return f"""
+dim_cliente{suffix} AS (
+  SELECT Customer_ID, min(Name) AS Name, max(Age) AS Age, min(Occupation) AS Occupation FROM {silver} GROUP BY Customer_ID
+),
+dim_perfil_credito{suffix} AS (
+  SELECT {key_sql(PROFILE_ATTRIBUTES, compat)} AS {PROFILE_KEY}, * FROM (SELECT DISTINCT {profile} FROM {silver})
+),
+dim_bancarizacao{suffix} AS (
+  SELECT {key_sql(BANKING_ATTRIBUTES, compat)} AS {BANKING_KEY}, * FROM (SELECT DISTINCT {banking} FROM {silver})
+),
+fato_historico_credito{suffix} AS (
+  SELECT ID, Customer_ID, Month, {key_sql(PROFILE_ATTRIBUTES, compat)} AS {PROFILE_KEY},
+         {key_sql(BANKING_ATTRIBUTES, compat)} AS {BANKING_KEY}, {", ".join(FACT_COLUMNS[5:])}
+  FROM {silver}
+)"""
+
+
+STAR_STAGES = f"{CLEANING_STAGES},{_star_sql('silver', '', False)},{_star_sql('silver_compat', '_compat', True)}"
+
+
+def with_star(select: str) -> str:
+    """A full query: cleaning and star stages followed by ``select``."""
+    return f"WITH {STAR_STAGES}\n{select}"
+
+
+def _distinct_keys_sql(table: str, keys: Sequence[str]) -> str:
+    return f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(keys)} FROM {table}))"
+
+
+def _summary_sql(suffix: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}{suffix}) AS row_count, "
+        f"{_distinct_keys_sql(name + suffix, GOLD_KEYS[name])} AS key_count"
+        for name in (DIM_CUSTOMER, DIM_PROFILE, DIM_BANKING, FACT)
+    )
+
+
+ROW_KEYS_SQL = with_star(
+    f"SELECT Customer_ID, Month, {PROFILE_KEY}, {BANKING_KEY} FROM {FACT}"
+)
+PROFILE_DIMENSION_SQL = with_star(f"SELECT * FROM {DIM_PROFILE}")
+BANKING_DIMENSION_SQL = with_star(f"SELECT * FROM {DIM_BANKING}")
+FACT_SQL = with_star(f"SELECT * FROM {FACT}")
+GOLD_SUMMARY_SQL = with_star(_summary_sql(""))
+GOLD_COMPAT_SUMMARY_SQL = with_star(_summary_sql("_compat"))
+KEY_COLLISIONS_SQL = with_star("\nUNION ALL\n".join(
+    f"""SELECT '{dim}' AS dimension, '{formula}' AS formula, count(*) AS tuples, count(DISTINCT k) AS keys,
+       count(*) FILTER (WHERE n > 1) AS colliding_tuples
+FROM (SELECT k, count(*) OVER (PARTITION BY k) AS n
+      FROM (SELECT {key_sql(attrs, formula == 'compat')} AS k FROM (SELECT DISTINCT {', '.join(attrs)} FROM silver)))"""
+    for dim, (_, attrs) in DIMENSION_ATTRIBUTES.items()
+    for formula in ("default", "compat")
+))
+
+
+def _repeats_sql(table: str, keys: Sequence[str]) -> str:
+    return f"(SELECT count(*) - {_distinct_keys_sql(table, keys)} FROM {table})"
+
+
+def _orphans_sql(key: str, dim: str) -> str:
+    return f"(SELECT count(*) FROM {FACT} f WHERE NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{key} IS NOT DISTINCT FROM f.{key}))"
+
+
+STAR_INTEGRITY_SQL = with_star(f"""
+SELECT * FROM (VALUES
+  ('silver_key_repeats', {_repeats_sql('silver', RECORD_KEY)}),
+  ('fact_row_difference', abs((SELECT count(*) FROM {FACT}) - (SELECT count(*) FROM silver))),
+  ('customer_key_repeats', {_repeats_sql(DIM_CUSTOMER, [CUSTOMER])}),
+  ('profile_key_repeats', {_repeats_sql(DIM_PROFILE, [PROFILE_KEY])}),
+  ('banking_key_repeats', {_repeats_sql(DIM_BANKING, [BANKING_KEY])}),
+  ('fact_customer_orphans', {_orphans_sql(CUSTOMER, DIM_CUSTOMER)}),
+  ('fact_profile_orphans', {_orphans_sql(PROFILE_KEY, DIM_PROFILE).replace('IS NOT DISTINCT FROM', '=')}),
+  ('fact_banking_orphans', {_orphans_sql(BANKING_KEY, DIM_BANKING).replace('IS NOT DISTINCT FROM', '=')}),
+  ('ssn_present', 0)
+) AS checks(check_name, failures)
+""")
+CUSTOMER_TENURE_SQL = with_star(f"""
+, per_month AS (
+  SELECT Customer_ID, {month_no_sql('Month')} AS month_no, count(*) AS n, max(Outstanding_Debt) AS debt
+  FROM {FACT} GROUP BY ALL
+)
+SELECT Customer_ID, CAST(sum(n) AS BIGINT) AS months, min(month_no) AS first_month, max(month_no) AS last_month,
+       CASE WHEN arg_max({{'n': n, 'debt': debt}}, month_no).n = 1
+            THEN arg_max({{'n': n, 'debt': debt}}, month_no).debt END AS latest_debt
+FROM per_month GROUP BY Customer_ID
+""")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.functions import MONTH_NAMES, NA_TOKENS, is_blank, is_na_token, month_number
+from creditlake.functions import BLANK_PATTERN, MONTH_NAMES, NA_TOKENS, is_blank, is_na_token, month_number
 from creditlake.operators.cleaning import add_null_column, coerce_numeric, fill_zero, replace_value, sentinel_to_null
 from creditlake.operators.ordering import with_position
 from creditlake.plans.schema import (
@@ -32,8 +32,8 @@ from creditlake.plans.schema import (
     TRAIN,
     ZERO_FILLED,
 )
-from creditlake.plans.silver import ORDER, RANK, raw_records
 from creditlake.operators.cleaning import negative_to_null, union_sources
+from creditlake.plans.silver import ORDER, RANK, month_no_sql, parsed_sql, raw_records, with_stages
 from creditlake.sources import read_raw_sources
 
 
@@ -206,3 +206,85 @@ def source_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_customer_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer-months that arrive more than once, split into exact and differing copies."""
     return repeats(raw_records(read_raw_sources(spark, source_dir)))
+
+
+# Reference SQL (DuckDB dialect) over views ``credit_train`` and ``credit_test``.
+def _cells_sql(stage: str, cols: tuple[str, ...] = RAW_COLUMNS) -> str:
+    """Non-null cells of ``stage`` as (source, line_no, column_name, raw_value)."""
+    return (
+        f"SELECT source, line_no, column_name, raw_value FROM "
+        f"(SELECT source, line_no, {', '.join(cols)} FROM {stage}) "
+        f"UNPIVOT (raw_value FOR column_name IN ({', '.join(cols)}))"
+    )
+
+
+_NA_LIST = ", ".join("'" + t + "'" for t in ("", *NA_TOKENS))
+
+RAW_SOURCE_SHAPES_SQL = """
+SELECT 'train' AS source, count(*) AS row_count, 28 AS column_count, 28 AS text_columns FROM credit_train
+UNION ALL
+SELECT 'test', count(*), 27, 27 FROM credit_test
+"""
+NA_TOKEN_CELLS_SQL = with_stages(f"SELECT * FROM ({_cells_sql('landed')}) WHERE raw_value IN ({_NA_LIST})")
+BLANK_CELLS_SQL = with_stages(
+    f"SELECT * FROM ({_cells_sql('landed')}) WHERE regexp_matches(raw_value, '{BLANK_PATTERN}')"
+)
+UNLABELLED_WITH_LABEL_SQL = f"SELECT line_no, CAST(NULL AS VARCHAR) AS {LABEL} FROM credit_test"
+STACKED_POSITIONS_SQL = with_stages(
+    "SELECT source, line_no, row_number() OVER (ORDER BY source_rank, line_no) AS position FROM landed"
+)
+OCCUPATION_PLACEHOLDERS_SQL = with_stages(
+    f"SELECT source, line_no, CASE WHEN Occupation = '{OCCUPATION_PLACEHOLDER}' THEN NULL ELSE Occupation END "
+    "AS Occupation FROM nulled"
+)
+ZERO_FILLED_SQL = with_stages(
+    "SELECT source, line_no, coalesce(Num_of_Delayed_Payment, '0') AS Num_of_Delayed_Payment, "
+    "coalesce(Amount_invested_monthly, '0') AS Amount_invested_monthly FROM nulled"
+)
+BANK_ACCOUNTS_SQL = with_stages(
+    f"SELECT source, line_no, CASE WHEN ({parsed_sql('Num_Bank_Accounts')}) >= 0 "
+    f"THEN {parsed_sql('Num_Bank_Accounts')} END AS Num_Bank_Accounts FROM nulled"
+)
+INVESTMENT_PLACEHOLDER_SQL = with_stages(
+    f"SELECT source, line_no, CASE WHEN coalesce(Amount_invested_monthly, '0') = '{INVESTMENT_PLACEHOLDER}' "
+    f"THEN '{INVESTMENT_PLACEHOLDER_VALUE}' ELSE coalesce(Amount_invested_monthly, '0') END "
+    "AS Amount_invested_monthly FROM nulled"
+)
+PARSED_NUMBERS_SQL = with_stages(
+    "\nUNION ALL\n".join(
+        f"SELECT source, line_no, '{c}' AS column_name, {parsed_sql(c)} AS value FROM nulled" for c in NUMERIC_COLUMNS
+    )
+)
+MONTH_SPELLINGS_SQL = f"""
+WITH months AS (SELECT Month FROM credit_test UNION ALL SELECT Month FROM credit_train)
+SELECT Month, count(*) AS raw_rows, {month_no_sql('Month')} AS month_no FROM months
+WHERE Month IS NULL OR Month NOT IN ({", ".join("'" + m + "'" for m in MONTH_NAMES)})
+GROUP BY Month
+"""
+SOURCE_OVERLAP_SQL = with_stages("""
+SELECT Customer_ID, Month,
+       count(*) FILTER (WHERE source = 'test') AS test_rows,
+       count(*) FILTER (WHERE source = 'train') AS train_rows,
+       'test' AS kept_source,
+       min(line_no) FILTER (WHERE source = 'test') AS kept_line_no
+FROM nulled WHERE Customer_ID IS NOT NULL AND Month IS NOT NULL
+GROUP BY Customer_ID, Month
+HAVING count(*) FILTER (WHERE source = 'test') > 0 AND count(*) FILTER (WHERE source = 'train') > 0
+""")
+# The leading comma continues the list of cleaning stages with two more.
+DUPLICATE_CUSTOMER_MONTHS_SQL = with_stages(f"""
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY Customer_ID, Month ORDER BY source_rank, line_no) AS rn,
+         count(*) OVER (PARTITION BY Customer_ID, Month) AS n
+  FROM nulled
+), firsts AS (SELECT * FROM ranked WHERE rn = 1)
+SELECT r.Customer_ID, r.Month, CAST(max(r.n) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE r.rn > 1 AND {" AND ".join(f"r.{c} IS NOT DISTINCT FROM f.{c}" for c in RAW_COLUMNS)}) AS BIGINT)
+         AS exact_copies,
+       CAST(count(*) FILTER (WHERE r.rn > 1 AND NOT ({" AND ".join(f"r.{c} IS NOT DISTINCT FROM f.{c}" for c in RAW_COLUMNS)})) AS BIGINT)
+         AS differing_copies
+FROM ranked r JOIN firsts f
+  ON r.Customer_ID IS NOT DISTINCT FROM f.Customer_ID AND r.Month IS NOT DISTINCT FROM f.Month
+WHERE r.n >= 2
+GROUP BY r.Customer_ID, r.Month
+""")

@@ -27,7 +27,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.functions import BLANK_PATTERN, NA_TOKENS, NUMBER_PATTERN, is_number
+from creditlake.functions import BLANK_PATTERN, MONTH_NAMES, NA_TOKENS, NUMBER_PATTERN, is_number
 from creditlake.operators.cleaning import (
     add_null_column,
     coerce_numeric,
@@ -310,6 +310,12 @@ def parsed_sql(c: str) -> str:
     return f"CASE WHEN regexp_matches({c}, '{NUMBER_PATTERN}') THEN TRY_CAST(trim({c}) AS DOUBLE) END"
 
 
+def month_no_sql(c: str) -> str:
+    """SQL for the calendar month of an English month name in ``c`` (case ignored)."""
+    cases = " ".join(f"WHEN '{m.lower()}' THEN {i}" for i, m in enumerate(MONTH_NAMES, start=1))
+    return f"CAST(CASE lower({c}) {cases} END AS INTEGER)"
+
+
 def _first_known_sql(c: str) -> str:
     return (
         f"coalesce({c}, CASE WHEN Customer_ID IS NOT NULL THEN first_value({c} IGNORE NULLS) OVER ("
