@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from creditlake.functions import month_number
 from creditlake.operators.dimensional import per_key, with_dimension
-from creditlake.plans.gold import publish_star, star_from_folder
+from creditlake.plans.gold import publish_star, star_from_folder, with_star
 from creditlake.plans.schema import (
     BANKING_KEY,
     CUSTOMER,
@@ -30,6 +30,7 @@ from creditlake.plans.schema import (
     FACT,
     PROFILE_KEY,
 )
+from creditlake.plans.silver import month_no_sql
 from creditlake.sources import Lake, load_star
 
 Star = Mapping[str, DataFrame]
@@ -272,3 +273,71 @@ kpis_by_month_job = _job(kpis_by_month)
 score_by_month_job = _job(score_by_month)
 loans_by_type_job = _job(loans_by_type)
 delay_by_credit_mix_job = _job(delay_by_credit_mix)
+
+
+# Reference SQL (DuckDB dialect) over views ``credit_train`` and ``credit_test``:
+# the cleaning and star stages followed by each dashboard query written
+# directly, joining every fact row to its dimension rows.
+_MONTHLY_FACT = f", fact_m AS (SELECT *, {month_no_sql('Month')} AS month_no FROM {FACT})\n"
+_WITH_PROFILE = f"{FACT} f LEFT JOIN {DIM_PROFILE} p USING ({PROFILE_KEY})"
+_WITH_BANKING = f"{FACT} f LEFT JOIN {DIM_BANKING} b USING ({BANKING_KEY})"
+
+TOTAL_CUSTOMERS_SQL = with_star(f"SELECT count({CUSTOMER}) AS total_customers FROM {DIM_CUSTOMER}")
+TOTAL_OUTSTANDING_DEBT_SQL = with_star(f"SELECT sum(Outstanding_Debt) AS total_outstanding_debt FROM {FACT}")
+TOTAL_LOANS_SQL = with_star(f"SELECT sum(b.Num_of_Loan) AS total_loans FROM {_WITH_BANKING}")
+AVERAGE_EMI_SQL = with_star(f"SELECT avg(Total_EMI_per_month) AS average_emi FROM {FACT}")
+DEBT_MONTH_OVER_MONTH_SQL = with_star(_MONTHLY_FACT + """
+, monthly AS (SELECT month_no, sum(Outstanding_Debt) AS debt FROM fact_m GROUP BY month_no)
+SELECT m.month_no, m.debt, m.debt - p.debt AS debt_change, (m.debt - p.debt) / nullif(p.debt, 0) AS pct_change
+FROM monthly m LEFT JOIN monthly p ON p.month_no = m.month_no - 1
+""")
+SCORE_DISTRIBUTION_SQL = with_star(f"""
+SELECT p.Credit_Score, CAST(count(*) AS BIGINT) AS customer_months, count(*) / sum(count(*)) OVER () AS share
+FROM {_WITH_PROFILE} GROUP BY p.Credit_Score
+""")
+INCOME_BY_SCORE_SQL = with_star(f"""
+SELECT p.Credit_Score, avg(f.Monthly_Inhand_Salary) AS avg_monthly_income, CAST(count(*) AS BIGINT) AS customer_months
+FROM {_WITH_PROFILE} GROUP BY p.Credit_Score
+""")
+LATE_PAYMENT_SPLIT_SQL = with_star(f"""
+SELECT CASE WHEN Num_of_Delayed_Payment > 0 THEN 'Yes' ELSE 'No' END AS late,
+       CAST(count(*) AS BIGINT) AS customer_months, CAST(count(DISTINCT {CUSTOMER}) AS BIGINT) AS customers
+FROM {FACT} GROUP BY late
+""")
+MONTHLY_AVERAGE_DELAY_SQL = with_star(
+    _MONTHLY_FACT + "SELECT month_no, avg(Delay_from_due_date) AS avg_delay FROM fact_m GROUP BY month_no"
+)
+MONTHLY_LOAN_VOLUME_SQL = with_star(_MONTHLY_FACT + f"""
+SELECT f.month_no, sum(b.Num_of_Loan) AS loans
+FROM fact_m f LEFT JOIN {DIM_BANKING} b USING ({BANKING_KEY}) GROUP BY f.month_no
+""")
+KPIS_BY_MONTH_SQL = with_star(_MONTHLY_FACT + f"""
+SELECT f.month_no, CAST(count(DISTINCT f.{CUSTOMER}) AS BIGINT) AS customers, sum(f.Outstanding_Debt) AS debt,
+       sum(b.Num_of_Loan) AS loans, avg(f.Total_EMI_per_month) AS average_emi
+FROM fact_m f LEFT JOIN {DIM_BANKING} b USING ({BANKING_KEY}) GROUP BY f.month_no
+""")
+SCORE_BY_MONTH_SQL = with_star(_MONTHLY_FACT + f"""
+SELECT f.month_no, p.Credit_Score, CAST(count(*) AS BIGINT) AS customer_months,
+       count(*) / sum(count(*)) OVER (PARTITION BY f.month_no) AS share
+FROM fact_m f LEFT JOIN {DIM_PROFILE} p USING ({PROFILE_KEY}) GROUP BY f.month_no, p.Credit_Score
+""")
+LOANS_BY_TYPE_SQL = with_star(f"""
+SELECT b.Type_of_Loan, CAST(count(*) AS BIGINT) AS customer_months, sum(b.Num_of_Loan) AS loans,
+       sum(f.Outstanding_Debt) AS debt
+FROM {_WITH_BANKING} GROUP BY b.Type_of_Loan
+""")
+DELAY_BY_CREDIT_MIX_SQL = with_star(f"""
+SELECT p.Credit_Mix, CAST(count(*) AS BIGINT) AS customer_months, avg(f.Delay_from_due_date) AS avg_delay,
+       avg(f.Num_of_Delayed_Payment) AS avg_delayed_payments
+FROM {_WITH_PROFILE} GROUP BY p.Credit_Mix
+""")
+HEADLINE_INDICATORS_SQL = with_star(f"""
+SELECT 'total_customers' AS indicator, CAST(count({CUSTOMER}) AS DOUBLE) AS value FROM {DIM_CUSTOMER}
+UNION ALL SELECT 'total_outstanding_debt', sum(Outstanding_Debt) FROM {FACT}
+UNION ALL SELECT 'total_loans', sum(b.Num_of_Loan) FROM {_WITH_BANKING}
+UNION ALL SELECT 'average_emi', avg(Total_EMI_per_month) FROM {FACT}
+""")
+TOTAL_LOANS_COMPAT_SQL = with_star(f"""
+SELECT sum(b.Num_of_Loan) AS total_loans, CAST(count(*) AS BIGINT) AS joined_rows
+FROM {FACT}_compat f JOIN {DIM_BANKING}_compat b USING ({BANKING_KEY})
+""")

@@ -357,6 +357,7 @@ def _summary_sql(suffix: str) -> str:
 ROW_KEYS_SQL = with_star(
     f"SELECT Customer_ID, Month, {PROFILE_KEY}, {BANKING_KEY} FROM {FACT}"
 )
+CUSTOMER_DIMENSION_SQL = with_star(f"SELECT * FROM {DIM_CUSTOMER}")
 PROFILE_DIMENSION_SQL = with_star(f"SELECT * FROM {DIM_PROFILE}")
 BANKING_DIMENSION_SQL = with_star(f"SELECT * FROM {DIM_BANKING}")
 FACT_SQL = with_star(f"SELECT * FROM {FACT}")
@@ -403,3 +404,11 @@ SELECT Customer_ID, CAST(sum(n) AS BIGINT) AS months, min(month_no) AS first_mon
             THEN arg_max({{'n': n, 'debt': debt}}, month_no).debt END AS latest_debt
 FROM per_month GROUP BY Customer_ID
 """)
+STAR_JOIN_SQL = with_star(f"""
+SELECT f.ID, f.{CUSTOMER}, f.Month, f.{PROFILE_KEY}, f.{BANKING_KEY}, c.Name, c.Age, c.Occupation,
+       p.Credit_Score, p.Credit_Mix, b.Type_of_Loan, b.Num_of_Loan, f.Outstanding_Debt
+FROM {FACT} f
+LEFT JOIN {DIM_CUSTOMER} c ON c.{CUSTOMER} IS NOT DISTINCT FROM f.{CUSTOMER}
+LEFT JOIN {DIM_PROFILE} p ON p.{PROFILE_KEY} = f.{PROFILE_KEY}
+LEFT JOIN {DIM_BANKING} b ON b.{BANKING_KEY} = f.{BANKING_KEY}
+""")
