@@ -63,6 +63,7 @@ from creditlake.plans.schema import (
     SILVER_TEXT_COLUMNS,
     SOURCE,
     SOURCE_ORDER,
+    TEST,
     ZERO_FILLED,
 )
 from creditlake.sources import Lake, overwrite_parquet, read_raw_sources
@@ -95,7 +96,8 @@ def raw_records(sources: Mapping[str, DataFrame]) -> DataFrame:
     frames = []
     for name in SOURCE_ORDER:
         df = sources[name]
-        if LABEL not in df.columns:
+        if name == TEST or LABEL not in df.columns:
+            # The unlabelled source never carries a score, even if its file has one.
             df = add_null_column(df, LABEL)
         frames.append((name, df.select(POSITION, *RAW_COLUMNS)))
     stacked = union_sources(frames, SOURCE, RANK)
