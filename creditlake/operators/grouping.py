@@ -3,9 +3,10 @@
 Spark rows have no order, so every operator here takes the columns that
 define one (for credit records: source rank, then line number).
 
-Skew: one key may hold a large share of all rows.  ``dedup_keep_first`` is
-an aggregate, not a window, so Spark combines each key's rows inside every
-map task before the shuffle and a hot key sends one row per task.  The group
+Skew: one key may hold a large share of all rows.  ``dedup_keep_first``
+finds each key's first row with an aggregate, not a window, so Spark combines
+each key's rows inside every map task before the shuffle and a hot key sends
+one row per task.  The group
 fills run after deduplication, when a customer holds at most one row per
 month spelling, so a window partitioned by customer stays small.
 """
@@ -20,23 +21,35 @@ from pyspark.sql import functions as F
 from creditlake.functions import parse_number
 
 
-def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the whole first row (by ``order``) of every distinct ``keys`` tuple.
+def dedup_keep_first(df: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """Keep the whole row with the smallest ``position`` for every ``keys`` tuple.
 
-    Null key values are equal to each other.  ``order`` must be unique per
-    row, which makes the result deterministic.  Implemented as ``min`` of a
-    struct that leads with the order columns, so partial aggregation discards
-    later copies before the shuffle.
+    ``position`` is an integral column, unique per row, that orders the rows;
+    null key values are equal to each other.  The winning position of each
+    key comes from a hash aggregate over (keys, position) only, combined in
+    every map task before its shuffle, so a hot key sends one small row per
+    task.  The wide rows are then matched on their unique position, which
+    spreads evenly over the join's partitions whatever the keys; when the
+    winners are small adaptive execution broadcasts them by their measured
+    size and the wide rows are not shuffled at all.
     """
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    packed = [*order, *[c for c in rest if c not in order]]
-    first = (
-        df.groupBy(*keys)
-        .agg(F.min(F.struct(*[F.col(c) for c in packed])).alias("_first"))
-        .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in packed])
+    winners = df.groupBy(*keys).agg(F.min(position).alias(position)).select(position)
+    return df.join(winners, position, "left_semi")
+
+
+def packed_position(major: str, minor: str, minor_bits: int = 44) -> Column:
+    """One ``bigint`` ordering rows by ``major`` and then ``minor``.
+
+    ``major`` takes the upper bits and ``minor`` the lower ``minor_bits``;
+    a value out of range fails the query rather than breaking the order.
+    """
+    limit = 1 << minor_bits
+    major_limit = 1 << (63 - minor_bits)
+    ok = F.col(minor).between(0, limit - 1) & F.col(major).between(0, major_limit - 1)
+    packed = F.shiftleft(F.col(major).cast("long"), minor_bits) + F.col(minor).cast("long")
+    return F.when(ok, packed).otherwise(
+        F.raise_error(F.lit(f"row position out of range: {major} < 2^{63 - minor_bits}, {minor} < 2^{minor_bits}"))
     )
-    return first.select(*df.columns)
 
 
 def group_window(key: str, order: Sequence[str]) -> Window:

@@ -6,9 +6,10 @@ dropped row has already donated values).  The whole chain is one lazy plan:
 
 1. missing-value tokens and blank cells become null; the unlabelled source
    gets a null label; sources are stacked unlabelled first;
-2. the first row of each raw ``(Customer_ID, Month)`` is kept (aggregate with
-   map-side combine, so a customer holding a large share of the rows sends at
-   most one row per key per map task through the shuffle);
+2. the first row of each raw ``(Customer_ID, Month)`` is kept: a narrow
+   aggregate with map-side combine finds each key's first row position (a
+   customer holding a large share of the rows sends at most one small row per
+   key and map task), and the rows are matched on that unique position;
 3. name, income, occupation and loan type are filled from the customer's
    first known value (one window partitioned by customer, evaluated after
    deduplication when every group is small);
@@ -44,7 +45,12 @@ from creditlake.operators.cleaning import (
     stringify_text,
     union_sources,
 )
-from creditlake.operators.grouping import dedup_keep_first, fill_from_group, repair_numeric_from_group
+from creditlake.operators.grouping import (
+    dedup_keep_first,
+    fill_from_group,
+    packed_position,
+    repair_numeric_from_group,
+)
 from creditlake.plans.schema import (
     AGE_RANGE,
     CUSTOMER,
@@ -106,7 +112,8 @@ def raw_records(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 def deduplicated(raw: DataFrame) -> DataFrame:
     """The first raw row of every ``(Customer_ID, Month)``, nulls equal."""
-    return dedup_keep_first(raw, RECORD_KEY, ORDER)
+    ranked = raw.withColumn("_position", packed_position(RANK, POSITION))
+    return dedup_keep_first(ranked, RECORD_KEY, "_position").drop("_position")
 
 
 def repaired_text(kept: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Physical plan shapes that matter at scale.
 
-* Silver shuffles twice: once for deduplication, with partial aggregation
-  before the shuffle so a customer holding a large share of the rows sends
-  at most one row per key and map task, and once by customer for the fills.
+* Deduplication shuffles only (key, position) by key, after combining in
+  each map task, so a customer holding a large share of the rows sends at
+  most one small row per key and map task; wide rows move by their unique
+  position, never by customer, until the per-customer fills.
 * The fact adds no shuffle to silver: its keys are computed, not looked up.
 * No plan evaluates Python row by row.
 * Scans read only the columns a query needs.
@@ -25,14 +26,16 @@ def exchanges(df) -> list[str]:
     return re.findall(r"Exchange (hashpartitioning\([^)]*\)|SinglePartition|rangepartitioning\([^)]*\))", plan_text(df))
 
 
-def test_silver_shuffles_once_to_deduplicate_and_once_to_fill(spark, small_dir):
+def test_deduplication_combines_before_shuffling_and_joins_on_position(spark, small_dir):
     silver = silver_from_folder(spark, small_dir)
-    shuffles = exchanges(silver)
-    assert len(shuffles) == 2, shuffles
-    assert any("Customer_ID" in s and "Month" in s for s in shuffles)
-    assert any("Customer_ID" in s and "Month" not in s for s in shuffles)
-    below_dedup = plan_text(silver).split("Exchange hashpartitioning(Customer_ID#")[-1]
-    assert "Aggregate" in below_dedup, "deduplication must combine rows before its shuffle"
+    lines = [line.strip(" :+-") for line in plan_text(silver).splitlines()]
+    key_shuffles = [i for i, line in enumerate(lines) if re.match(r"Exchange hashpartitioning\(Customer_ID#\d+, Month#", line)]
+    assert key_shuffles
+    for i in key_shuffles:
+        assert lines[i + 1].startswith("HashAggregate"), "only combined (key, position) rows may shuffle by key"
+    customer_shuffles = [line for line in lines if re.match(r"Exchange hashpartitioning\(Customer_ID#\d+, \d+\)", line)]
+    assert len(customer_shuffles) == 1
+    assert not any("SortAggregate" in line for line in lines)
 
 
 def test_fact_adds_no_shuffle(spark, small_dir):
