@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from creditlake.functions import BLANK_PATTERN, MONTH_NAMES, NA_TOKENS, is_blank, is_na_token, month_number
 from creditlake.operators.cleaning import add_null_column, coerce_numeric, fill_zero, replace_value, sentinel_to_null
+from creditlake.operators.grouping import packed_position
 from creditlake.operators.ordering import with_position
 from creditlake.plans.schema import (
     CUSTOMER,
@@ -101,17 +102,17 @@ def repeats(raw: DataFrame) -> DataFrame:
     exact copies without comparing rows pairwise; the group holding the first
     row gives the exact copies.  Both aggregations combine map-side.
     """
-    first = F.struct(*[F.col(c) for c in ORDER])
+    first = packed_position(RANK, POSITION)
     groups = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"), F.min(first).alias("_first"))
     return (
         groups.groupBy(*RECORD_KEY)
-        .agg(F.sum("_n").alias("rows"), F.min(F.struct(F.col("_first"), F.col("_n"))).alias("_head"))
+        .agg(F.sum("_n").alias("rows"), F.min_by("_n", "_first").alias("_head_n"))
         .filter(F.col("rows") >= 2)
         .select(
             *RECORD_KEY,
             F.col("rows").cast("bigint").alias("rows"),
-            (F.col("_head._n") - 1).cast("bigint").alias("exact_copies"),
-            (F.col("rows") - F.col("_head._n")).cast("bigint").alias("differing_copies"),
+            (F.col("_head_n") - 1).cast("bigint").alias("exact_copies"),
+            (F.col("rows") - F.col("_head_n")).cast("bigint").alias("differing_copies"),
         )
     )
 
