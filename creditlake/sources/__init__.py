@@ -10,6 +10,7 @@ from creditlake.sources.io import (
     read_raw_sources,
     read_table,
     scan_csv,
+    scan_csv_numbered,
     table_path,
 )
 from creditlake.sources.lake import Lake, scratch_root
@@ -25,6 +26,7 @@ __all__ = [
     "read_raw_sources",
     "read_table",
     "scan_csv",
+    "scan_csv_numbered",
     "scratch_root",
     "table_path",
 ]

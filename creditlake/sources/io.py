@@ -13,6 +13,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlake.operators.ordering import with_position
 from creditlake.plans.schema import (
     GOLD_TABLES,
     POSITION,
@@ -81,6 +82,26 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def scan_csv_numbered(spark: SparkSession, path: str, position: str = POSITION) -> DataFrame:
+    """:func:`scan_csv` plus ``position``, the 1-based line of each row in file order.
+
+    Files are ordered by path; inside a file, rows keep the order in which
+    the reader produced them (split start, then record order within the
+    split).  Numbering runs through every file, so with one file per source
+    it is that file's data-line number.
+    """
+    df = scan_csv(spark, path)
+    data = df.columns
+    tagged = df.select(
+        *data,
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_record"),
+    )
+    numbered = with_position(tagged, ["_file", "_block", "_record"], position)
+    return numbered.select(position, *data)
+
+
 def overwrite_parquet(df: DataFrame, path: str) -> None:
     """Replace the whole Parquet dataset at ``path`` with ``df``."""
     df.write.mode("overwrite").parquet(path)
@@ -156,6 +177,7 @@ def landed_csv_files(listing: DataFrame, key: str = "object_key", size: str = "s
 
 __all__ = [
     "RAW_TABLES",
+    "scan_csv_numbered",
     "bronze_rows",
     "export_tables",
     "ingest_bronze",

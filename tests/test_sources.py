@@ -69,3 +69,14 @@ def test_refresh_is_repeatable_and_leaves_no_stale_rows(spark, tmp_path):
     third = published()
     assert len(third[FACT]) == 1 and len(third["silver"]) == 1
     assert set(third) >= set(GOLD_TABLES)
+
+
+def test_csv_lines_are_numbered_in_file_order(spark, tmp_path):
+    # A made-up landed file with more rows than fit in one small read split.
+    lines = ["ID,Name"] + [f"0x{i:05x},name {i}" for i in range(3000)]
+    (tmp_path / "train.csv").write_text("\n".join(lines) + "\n")
+    from creditlake.sources import scan_csv_numbered
+
+    rows = scan_csv_numbered(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [r["line_no"] for r in rows] == list(range(1, 3001))
+    assert [r["ID"] for r in rows] == [f"0x{i:05x}" for i in range(3000)]
