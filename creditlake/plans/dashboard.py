@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.functions import month_number
@@ -119,11 +119,13 @@ def _scores(star: Star, groups: list[str], values: Mapping[str, Column]) -> Data
 def score_distribution(star: Star) -> DataFrame:
     """Customer-months and their share per credit score.
 
-    The grand total is a window over the handful of score rows.
+    The grand total is one row, joined to every score row by broadcast (its
+    size is fixed at one row), so the score rows stay spread over tasks.
     """
     per_score = _scores(star, [], {}).groupBy("Credit_Score").agg(F.sum("_n").cast("bigint").alias("customer_months"))
-    total = F.sum("customer_months").over(Window.partitionBy(F.lit(0)))
-    return per_score.select("Credit_Score", "customer_months", (F.col("customer_months") / total).alias("share"))
+    total = per_score.agg(F.sum("customer_months").alias("_total")).withColumn("_one", F.lit(1))
+    joined = per_score.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    return joined.select("Credit_Score", "customer_months", (F.col("customer_months") / F.col("_total")).alias("share"))
 
 
 def income_by_score(star: Star) -> DataFrame:
@@ -176,15 +178,20 @@ def kpis_by_month(star: Star) -> DataFrame:
 
 
 def score_by_month(star: Star) -> DataFrame:
-    """Credit-score distribution within each calendar month."""
+    """Credit-score distribution within each calendar month.
+
+    Month totals have at most 13 rows (12 months and null), so they are
+    broadcast to the (month, score) rows.
+    """
     per_pair = (
         _scores(star, [MONTH_NO], {})
         .groupBy(MONTH_NO, "Credit_Score")
         .agg(F.sum("_n").cast("bigint").alias("customer_months"))
     )
-    month_total = F.sum("customer_months").over(Window.partitionBy(MONTH_NO))
-    return per_pair.select(
-        MONTH_NO, "Credit_Score", "customer_months", (F.col("customer_months") / month_total).alias("share")
+    totals = per_pair.groupBy(F.col(MONTH_NO).alias("_m")).agg(F.sum("customer_months").alias("_total"))
+    joined = per_pair.join(F.broadcast(totals), per_pair[MONTH_NO].eqNullSafe(totals["_m"]))
+    return joined.select(
+        MONTH_NO, "Credit_Score", "customer_months", (F.col("customer_months") / F.col("_total")).alias("share")
     )
 
 
