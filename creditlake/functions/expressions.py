@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
 # Cell values that a CSV reader treats as missing, besides the empty cell.
-# These are the default missing-value markers of the pandas CSV reader, which
-# the original credit pipeline relied on.  Matching is whole-cell and
+# These are the default missing-value markers of the pandas CSV reader, with
+# which the credit files have been read.  Matching is whole-cell and
 # case-sensitive.
 NA_TOKENS: tuple[str, ...] = (
     "#N/A",
@@ -151,7 +151,7 @@ def surrogate_key(
     By default a null attribute is written ``NULL_KEY_PART`` so that tuples
     that differ only in where a null sits get different keys.  With
     ``skip_nulls`` a null attribute and its separator are left out, which is
-    the original formula; distinct tuples can then share a key.
+    the legacy formula; distinct tuples can then share a key.
     """
     texts = [key_text(c, t) for c, t in parts]
     if not skip_nulls:

@@ -10,7 +10,7 @@ is a single projection with no join and no shuffle.  Dimensions are a
 ``distinct`` or a ``groupBy`` (one shuffle each, with map-side combine).
 
 By default a null attribute is hashed as ``<null>`` so keys are unique per
-tuple.  ``compat=True`` uses the original formula, which skips nulls, so
+tuple.  ``compat=True`` uses the legacy formula, which skips nulls, so
 distinct tuples can share a key; it is meant for reproducing old tables.
 """
 

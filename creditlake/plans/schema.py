@@ -1,8 +1,8 @@
 """Column names and layouts of the credit lake's layers.
 
-The raw sources, the silver table and the four gold tables keep the
-original pipeline's table and column names, so dashboards built on them
-keep working.
+The raw sources, the silver table and the four gold tables use the
+established table and column names of the credit data (the gold names are
+Portuguese), so dashboards built on them keep working.
 """
 
 from __future__ import annotations

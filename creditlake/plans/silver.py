@@ -1,8 +1,8 @@
 """Silver layer: clean raw monthly credit records into one typed row per customer-month.
 
-The rules and their order follow the original pipeline, including the lossy
-ones, because several of them interact (a filled value is parsed later, a
-dropped row has already donated values).  The whole chain is one lazy plan:
+The rules and their order are fixed, including the lossy ones, because
+several of them interact (a filled value is parsed later, a dropped row has
+already donated values).  The whole chain is one lazy plan:
 
 1. missing-value tokens and blank cells become null; the unlabelled source
    gets a null label; sources are stacked unlabelled first;
@@ -147,7 +147,7 @@ def age_rejected(df: DataFrame) -> DataFrame:
 
 
 def compat_text(silver: DataFrame) -> DataFrame:
-    """Silver with null text written as the original run stored it ('None' or 'nan')."""
+    """Silver with null text written in the legacy layout ('None' or 'nan')."""
     return stringify_text(silver, SILVER_TEXT_COLUMNS, grouped=GROUP_FILLED_TEXT, key=CUSTOMER)
 
 
@@ -294,7 +294,7 @@ def silver_layout(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stored_text(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Key and group-filled text columns as the original run stored them."""
+    """Key and group-filled text columns in the legacy layout."""
     silver = silver_from_folder(spark, source_dir, compat=True)
     return silver.select(CUSTOMER, "Month", *GROUP_FILLED_TEXT)
 
