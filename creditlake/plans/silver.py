@@ -422,6 +422,11 @@ AGE_REJECTS_SQL = with_stages(
 )
 LABELLED_SCORES_SQL = with_stages("SELECT Customer_ID, Month, Credit_Score FROM silver")
 DERIVED_SALARIES_SQL = with_stages("SELECT Customer_ID, Month, Monthly_Inhand_Salary FROM silver")
+# Column layout of silver: DuckDB lists a query's columns in order with DESCRIBE.
+SILVER_LAYOUT_SQL = (
+    "SELECT column_name, CAST(row_number() OVER () AS INTEGER) AS position "
+    f"FROM (DESCRIBE ({SILVER_ROWS_SQL}))"
+)
 STORED_TEXT_SQL = with_stages("SELECT Customer_ID, Month, Name, Occupation, Type_of_Loan FROM silver_compat")
 SILVER_NULL_PROFILE_SQL = with_stages(
     "\nUNION ALL\n".join(
