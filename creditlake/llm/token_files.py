@@ -54,10 +54,10 @@ class WaveletMatrix:
         words = -(-len(values) // (64 * _STEP)) * _STEP
         planes = np.zeros((n_bits, words), "<u8")
         for plane, digit in zip(planes, reversed(range(n_bits))):
-            bits = (values >> digit & 1).astype(bool)
+            bits = (values & values.dtype.type(1 << digit)) != 0
             packed = np.packbits(bits, bitorder="little")
             plane.view(np.uint8)[: len(packed)] = packed
-            values = np.concatenate([values[~bits], values[bits]])
+            values = np.concatenate([np.compress(~bits, values), np.compress(bits, values)])
         counts = np.bitwise_count(planes).reshape(n_bits, -1, _STEP).sum(axis=2)
         ones = np.concatenate([np.zeros((n_bits, 1)), np.cumsum(counts, axis=1)], axis=1).astype("<u4")
         return cls(length=len(bits) if n_bits else 0, planes=planes, ones=ones)
@@ -123,10 +123,9 @@ class WaveletMatrix:
         out = np.zeros(self.length, np.uint32)
         for digit, plane in enumerate(reversed(range(len(self.planes)))):
             bits, below = self._bits(plane), out
-            zeros = self._zeros(plane)
+            below[self._zeros(plane) :] |= np.uint32(1 << digit)
             out = np.empty_like(below)
-            out[~bits] = below[:zeros]
-            out[bits] = below[zeros:] | np.uint32(1 << digit)
+            out[np.concatenate([np.flatnonzero(~bits), np.flatnonzero(bits)])] = below
         return out
 
 
@@ -155,7 +154,7 @@ class LibraryEncoder:
 
     def _encode(self, word: str) -> bytes:
         body = word.rstrip(".,")
-        if not body.isalpha() or "Σ" in body or not unicodedata.is_normalized("NFC", body):
+        if not body.lower().isalpha() or "Σ" in body or not unicodedata.is_normalized("NFC", body):
             return self._full(word)
         return self._letters(body.lower()) + (self._mark(word[len(body) :]) if len(body) < len(word) else b"")
 
