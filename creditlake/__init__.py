@@ -15,7 +15,6 @@ Subpackages:
   Parquet layers.
 * ``plans``      - the credit-specific jobs: silver, gold, dashboard queries,
   data-quality reports and the end-to-end refresh.
-* ``streaming``  - notes on why the refresh stays a batch job.
 """
 
 __version__ = "0.1.0"

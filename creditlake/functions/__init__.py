@@ -8,7 +8,6 @@ from creditlake.functions.expressions import (
     NULL_KEY_PART,
     NUMBER_PATTERN,
     is_blank,
-    is_missing,
     is_na_token,
     is_number,
     key_text,
@@ -26,7 +25,6 @@ __all__ = [
     "NULL_KEY_PART",
     "NUMBER_PATTERN",
     "is_blank",
-    "is_missing",
     "is_na_token",
     "is_number",
     "key_text",

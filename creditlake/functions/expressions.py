@@ -89,12 +89,6 @@ def is_blank(c: str | Column) -> Column:
     return _col(c).rlike(BLANK_PATTERN)
 
 
-def is_missing(c: str | Column, tokens: Sequence[str] = NA_TOKENS) -> Column:
-    """True for null, missing-value tokens and blank cells."""
-    c = _col(c)
-    return c.isNull() | is_na_token(c, tokens) | is_blank(c)
-
-
 def null_if_missing(c: str | Column, tokens: Sequence[str] = NA_TOKENS) -> Column:
     """The cell, or null when it is a missing-value token or blank."""
     c = _col(c)

@@ -17,8 +17,6 @@ from pyspark.sql.types import StringType
 
 from creditlake.functions import (
     NA_TOKENS,
-    is_blank,
-    is_na_token,
     null_if_missing,
     parse_number,
 )
@@ -42,22 +40,6 @@ def require_columns(df: DataFrame, cols: Iterable[str], what: str = "input") ->
     return df
 
 
-def na_tokens_to_null(
-    df: DataFrame, cols: Iterable[str] | None = None, tokens: Sequence[str] = NA_TOKENS
-) -> DataFrame:
-    """Null text cells that are empty or exactly one of ``tokens``."""
-    return df.withColumns(
-        {c: F.when(~is_na_token(F.col(c), tokens), F.col(c)) for c in text_columns(df, cols)}
-    )
-
-
-def blank_to_null(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
-    """Null text cells that are empty or hold only white space; others are kept as is."""
-    return df.withColumns(
-        {c: F.when(~is_blank(F.col(c)), F.col(c)) for c in text_columns(df, cols)}
-    )
-
-
 def missing_to_null(
     df: DataFrame, cols: Iterable[str] | None = None, tokens: Sequence[str] = NA_TOKENS
 ) -> DataFrame:

@@ -31,13 +31,6 @@ def attribute_dimension(
     return distinct.select(content_key(distinct, attrs, skip_nulls).alias(key_name), *attrs)
 
 
-def entity_dimension(
-    df: DataFrame, key: str, aggregates: Mapping[str, Column]
-) -> DataFrame:
-    """One row per entity key (null included) with the given aggregates."""
-    return df.groupBy(key).agg(*[expr.alias(name) for name, expr in aggregates.items()])
-
-
 def star_join(
     fact: DataFrame,
     dims: Sequence[tuple[DataFrame, str, Sequence[str]]],

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditlake.scratch import scratch_root
+
 # monotonically_increasing_id() puts the partition index in the upper 31 bits
 # and the record number inside the partition in the lower 33 bits.
 _RECORD_BITS = 33
@@ -26,8 +28,7 @@ def with_position(df: DataFrame, order: Sequence[str], name: str = "position") -
     the per-partition counts and the final numbering see the same partitions,
     and so that a lost executor recomputes from stable files.
     """
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        raise RuntimeError("with_position needs a checkpoint folder (spark.checkpoint.dir)")
+    scratch_root(df.sparkSession)
     ids = (
         df.orderBy(*order)
         .withColumn("_row_id", F.monotonically_increasing_id())

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from creditlake.functions import month_number
 from creditlake.operators.dimensional import per_key, with_dimension
-from creditlake.plans.gold import publish_star, star_from_folder, with_star
+from creditlake.plans.gold import publish_star, star_from_folder, star_from_silver, with_star
 from creditlake.plans.schema import (
     BANKING_KEY,
     CUSTOMER,
@@ -245,9 +245,9 @@ def headline_indicators(star: Star) -> DataFrame:
 # Jobs: each reads the raw tables from ``source_dir`` and returns a DataFrame.
 
 
-def _job(query):
+def _job(query, star=star_from_folder):
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        return query(star_from_folder(spark, source_dir))
+        return query(star(spark, source_dir))
 
     run.__name__ = query.__name__
     run.__doc__ = query.__doc__
@@ -256,30 +256,30 @@ def _job(query):
 
 def dashboard_refresh(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish the star, load it from its folders and compute the headline indicators."""
-    lake = lake or Lake.for_job(spark, "dashboard")
+    lake = lake or Lake.for_job(spark, "dashboard", source_dir)
     publish_star(spark, source_dir, lake)
     return headline_indicators(load_star(spark, lake.gold_dir))
 
 
 def total_loans_compat(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loans over the compatibility star, where shared banking keys repeat fact rows."""
-    return total_loans_joined(star_from_folder(spark, source_dir, compat=True))
+    return total_loans_joined(star_from_silver(spark, source_dir, compat=True))
 
 
 total_customers_job = _job(total_customers)
 total_outstanding_debt_job = _job(total_outstanding_debt)
-total_loans_job = _job(total_loans)
+total_loans_job = _job(total_loans, star_from_silver)
 average_emi_job = _job(average_emi)
 debt_month_over_month_job = _job(debt_month_over_month)
 score_distribution_job = _job(score_distribution)
-income_by_score_job = _job(income_by_score)
+income_by_score_job = _job(income_by_score, star_from_silver)
 late_payment_split_job = _job(late_payment_split)
 monthly_average_delay_job = _job(monthly_average_delay)
-monthly_loan_volume_job = _job(monthly_loan_volume)
-kpis_by_month_job = _job(kpis_by_month)
-score_by_month_job = _job(score_by_month)
-loans_by_type_job = _job(loans_by_type)
-delay_by_credit_mix_job = _job(delay_by_credit_mix)
+monthly_loan_volume_job = _job(monthly_loan_volume, star_from_silver)
+kpis_by_month_job = _job(kpis_by_month, star_from_silver)
+score_by_month_job = _job(score_by_month, star_from_silver)
+loans_by_type_job = _job(loans_by_type, star_from_silver)
+delay_by_credit_mix_job = _job(delay_by_credit_mix, star_from_silver)
 
 
 # Reference SQL (DuckDB dialect) over views ``credit_train`` and ``credit_test``:

@@ -228,24 +228,31 @@ def publish_star(spark: SparkSession, source_dir: str, lake: Lake, compat: bool
 def star_from_folder(spark: SparkSession, source_dir: str, compat: bool = False) -> dict[str, DataFrame]:
     """The star computed from the raw tables in one lazy plan (nothing written).
 
-    The silver sub-plan is shared by every table; Spark reuses its shuffles
-    when a query touches several tables.
+    Fits queries of one table, whose scans then read only the columns they
+    need.  With several tables, silver would be cleaned for each of them; see
+    :func:`star_from_silver`.
     """
     return gold_tables(silver_from_folder(spark, source_dir, compat=compat), compat)
 
 
+def star_from_silver(spark: SparkSession, source_dir: str, compat: bool = False) -> dict[str, DataFrame]:
+    """The star on top of silver that is cleaned and written once, for queries of several tables."""
+    lake = Lake.for_job(spark, "star_compat" if compat else "star", source_dir)
+    return gold_tables(publish_silver(spark, read_raw_sources(spark, source_dir), lake, compat=compat), compat)
+
+
 # Jobs: each reads the raw tables from ``source_dir`` and returns a DataFrame.
 
 
 def build_gold(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish silver and the four star tables, replacing earlier ones; summarise them."""
-    lake = lake or Lake.for_job(spark, "gold")
+    lake = lake or Lake.for_job(spark, "gold", source_dir)
     return star_summary(publish_star(spark, source_dir, lake))
 
 
 def build_gold_compat(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """As :func:`build_gold` from the compatibility silver with the null-skipping key."""
-    lake = lake or Lake.for_job(spark, "gold_compat")
+    lake = lake or Lake.for_job(spark, "gold_compat", source_dir)
     return star_summary(publish_star(spark, source_dir, lake, compat=True))
 
 
@@ -281,12 +288,12 @@ def surrogate_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_with_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact with its dimension attributes attached, one row per fact row."""
-    return attach_dimensions(star_from_folder(spark, source_dir))
+    return attach_dimensions(star_from_silver(spark, source_dir))
 
 
 def star_integrity(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build and publish the star, then check its invariants on the published tables."""
-    lake = lake or Lake.for_job(spark, "integrity")
+    lake = lake or Lake.for_job(spark, "integrity", source_dir)
     star = publish_star(spark, source_dir, lake)
     silver = spark.read.parquet(lake.silver)
     return integrity_checks(silver, star)

@@ -98,12 +98,14 @@ def overlap(raw: DataFrame) -> DataFrame:
 def repeats(raw: DataFrame) -> DataFrame:
     """Customer-months with several raw rows; copies equal to the first row or not.
 
-    Rows are first grouped by every data cell (nulls equal), which counts
-    exact copies without comparing rows pairwise; the group holding the first
-    row gives the exact copies.  Both aggregations combine map-side.
+    Rows are first grouped by a digest of every data cell (nulls equal), which
+    counts exact copies without comparing rows pairwise or shuffling their
+    cells; the group holding the first row gives the exact copies.  Both
+    aggregations combine map-side.
     """
     first = packed_position(RANK, POSITION)
-    groups = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"), F.min(first).alias("_first"))
+    digest = F.md5(F.to_json(F.struct(*RAW_COLUMNS), {"ignoreNullFields": "false"}))
+    groups = raw.groupBy(*RECORD_KEY, digest.alias("_digest")).agg(F.count(F.lit(1)).alias("_n"), F.min(first).alias("_first"))
     return (
         groups.groupBy(*RECORD_KEY)
         .agg(F.sum("_n").alias("rows"), F.min_by("_n", "_first").alias("_head_n"))

@@ -226,13 +226,13 @@ def _fails(c: Column) -> Column:
 
 def build_silver(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Clean both raw sources into the silver table, replace it in the lake, return it."""
-    lake = lake or Lake.for_job(spark, "silver")
+    lake = lake or Lake.for_job(spark, "silver", source_dir)
     return publish_silver(spark, read_raw_sources(spark, source_dir), lake)
 
 
 def build_silver_compat(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """As :func:`build_silver`, with null text stored as 'None' or 'nan'."""
-    lake = lake or Lake.for_job(spark, "silver_compat")
+    lake = lake or Lake.for_job(spark, "silver_compat", source_dir)
     return publish_silver(spark, read_raw_sources(spark, source_dir), lake, compat=True)
 
 
@@ -262,7 +262,7 @@ def ages_in_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def age_quarantine(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write the customer-months that the age rule removes apart from silver; return them."""
-    lake = lake or Lake.for_job(spark, "age_quarantine")
+    lake = lake or Lake.for_job(spark, "age_quarantine", source_dir)
     df = typed(repaired_text(deduplicated(raw_records(read_raw_sources(spark, source_dir)))))
     rejected = age_rejected(df).select(CUSTOMER, "Month", "Age", SOURCE, POSITION)
     path = lake.quarantine("age")

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditlake.operators.ordering import with_position
+from creditlake.operators.cleaning import require_columns
 from creditlake.plans.schema import (
     GOLD_TABLES,
+    LABEL,
     POSITION,
     RAW_COLUMNS,
     SOURCE,
@@ -23,6 +24,7 @@ from creditlake.plans.schema import (
     TEST,
     TRAIN,
 )
+from creditlake.scratch import scratch_root
 
 # File names of the raw sources inside a source folder.
 RAW_TABLES: dict[str, str] = {TRAIN: "credit_train", TEST: "credit_test"}
@@ -85,21 +87,23 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
 def scan_csv_numbered(spark: SparkSession, path: str, position: str = POSITION) -> DataFrame:
     """:func:`scan_csv` plus ``position``, the 1-based line of each row in file order.
 
-    Files are ordered by path; inside a file, rows keep the order in which
-    the reader produced them (split start, then record order within the
-    split).  Numbering runs through every file, so with one file per source
-    it is that file's data-line number.
+    Files are ordered by path, and numbering runs through all of them, so with
+    one file per source it is that file's data-line number.  The rows are
+    checkpointed as they are read and never sorted: a file is read in order by
+    one task, so a row's number is its place in the file plus the rows of the
+    files before.  A large source should therefore land as many files.
     """
+    scratch_root(spark)
     df = scan_csv(spark, path)
     data = df.columns
-    tagged = df.select(
-        *data,
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_record"),
-    )
-    numbered = with_position(tagged, ["_file", "_block", "_record"], position)
-    return numbered.select(position, *data)
+    record = F.monotonically_increasing_id()
+    read = df.select(*data, F.col("_metadata.file_path").alias("_file"), record.alias("_record")).checkpoint()
+    files = read.groupBy("_file").agg(F.min("_record").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("_file", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    # One small row per file, of which the driver lists all anyway.
+    numbered = read.join(F.broadcast(offsets), "_file")
+    return numbered.select((F.col("_record") + F.col("_offset")).alias(position), *data)
 
 
 def overwrite_parquet(df: DataFrame, path: str) -> None:
@@ -138,9 +142,12 @@ def load_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def bronze_rows(source: str, df: DataFrame) -> DataFrame:
     """Raw rows of one source in the bronze layout: tag, position, 28 text cells.
 
-    Cells are copied unchanged.  A source without a label gets a null one.
+    Cells are copied unchanged.  The unlabelled source, and any source without
+    a label, gets a null one; a source that lacks another column is refused.
     """
-    cells = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in RAW_COLUMNS]
+    require_columns(df, [POSITION, *(c for c in RAW_COLUMNS if c != LABEL)], f"raw source {source!r}")
+    labelled = source != TEST and LABEL in df.columns
+    cells = [F.col(c) if c != LABEL or labelled else F.lit(None).cast("string").alias(c) for c in RAW_COLUMNS]
     return df.select(F.lit(source).alias(SOURCE), F.col(POSITION), *cells)
 
 
@@ -148,14 +155,10 @@ def ingest_bronze(sources: Mapping[str, DataFrame], bronze_dir: str) -> dict[str
     """Land each raw source unchanged as its own bronze dataset, replacing the last load.
 
     Returns the folder of each source.  The label column is added (null) to
-    sources that lack it so every bronze dataset shares one layout.
+    sources that lack it so every bronze dataset shares one layout.  All
+    sources are checked before the first one is replaced.
     """
-    paths = {}
-    for source, df in sources.items():
-        path = f"{bronze_dir.rstrip('/')}/{source}"
-        overwrite_parquet(bronze_rows(source, df), path)
-        paths[source] = path
-    return paths
+    return export_tables({source: bronze_rows(source, df) for source, df in sources.items()}, bronze_dir)
 
 
 def landed_csv_files(listing: DataFrame, key: str = "object_key", size: str = "size_bytes") -> DataFrame:

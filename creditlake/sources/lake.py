@@ -17,29 +17,12 @@ agree on it.
 
 from __future__ import annotations
 
-import tempfile
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from creditlake.plans.schema import GOLD_TABLES
-
-
-def scratch_root(spark: SparkSession) -> str:
-    """The shared folder for this session's intermediate and published data."""
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a shared folder (HDFS, object store) "
-                "so jobs can write and re-read their layers"
-            )
-        root = tempfile.mkdtemp(prefix="creditlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+from creditlake.scratch import scratch_root
 
 
 @dataclass(frozen=True)
@@ -49,9 +32,10 @@ class Lake:
     root: str
 
     @classmethod
-    def for_job(cls, spark: SparkSession, name: str) -> "Lake":
-        """A lake of its own for a named job under the session's shared folder."""
-        return cls(f"{scratch_root(spark)}/creditlake/{name}")
+    def for_job(cls, spark: SparkSession, name: str, source_dir: str) -> "Lake":
+        """A lake of its own for a named job of this application on one source folder."""
+        source = hashlib.sha256(source_dir.encode()).hexdigest()[:16]
+        return cls(f"{scratch_root(spark)}/creditlake/{spark.sparkContext.applicationId}/{source}/{name}")
 
     def bronze(self, source: str) -> str:
         return f"{self.root}/bronze/{source}"
@@ -64,11 +48,6 @@ class Lake:
     def gold_dir(self) -> str:
         return f"{self.root}/gold"
 
-    def gold(self, table: str) -> str:
-        if table not in GOLD_TABLES:
-            raise ValueError(f"unknown gold table {table!r}")
-        return f"{self.gold_dir}/{table}"
-
     def quarantine(self, name: str) -> str:
         return f"{self.root}/quarantine/{name}"
 

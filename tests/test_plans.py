@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 
-from creditlake.plans import dashboard, raw
+from creditlake.plans import dashboard, gold, raw
 from creditlake.plans.gold import fact_credit_history
 from creditlake.plans.silver import silver_from_folder
 
@@ -53,3 +53,10 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     text = plan_text(raw.month_spelling_check(spark, small_dir))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", text)
     assert schemas and all("SSN" not in s and "Name" not in s for s in schemas), schemas
+
+
+def test_queries_of_several_star_tables_clean_once(spark, small_dir):
+    jobs = [gold.fact_with_dimensions, dashboard.kpis_by_month_job, dashboard.score_by_month_job, dashboard.loans_by_type_job]
+    jobs += [dashboard.income_by_score_job, dashboard.delay_by_credit_mix_job, dashboard.monthly_loan_volume_job]
+    for job in jobs:
+        assert "credit_train" not in job(spark, small_dir)._jdf.queryExecution().toString(), job.__name__

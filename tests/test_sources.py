@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+import re
+import subprocess
+import sys
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from creditlake.plans.publish import refresh
+from creditlake.plans.publish import refresh, silver_view
 from creditlake.plans.schema import FACT, GOLD_TABLES
-from creditlake.sources import Lake, landed_csv_files, overwrite_parquet, parquet_view, scan_csv
+from creditlake.sources import Lake, ingest_bronze, landed_csv_files, overwrite_parquet, parquet_view, scan_csv, scan_csv_numbered
 from rows import sources
 
 
@@ -71,12 +76,51 @@ def test_refresh_is_repeatable_and_leaves_no_stale_rows(spark, tmp_path):
     assert set(third) >= set(GOLD_TABLES)
 
 
+def test_refresh_refuses_missing_columns_and_keeps_the_last_lake(spark, tmp_path):
+    lake = Lake(str(tmp_path / "lake"))
+    before = {name: df.count() for name, df in refresh(spark, sources(spark, train=[{}, {}], test=[{}]), lake).items()}
+    for column in ("SSN", "Outstanding_Debt"):
+        with pytest.raises(ValueError, match=column):
+            refresh(spark, sources(spark, train=[{}], drop=[column]), lake)
+    folders = {"bronze_train": lake.bronze("train"), "bronze_test": lake.bronze("test"), "silver": lake.silver}
+    folders |= {name: f"{lake.gold_dir}/{name}" for name in GOLD_TABLES}
+    assert {name: spark.read.parquet(path).count() for name, path in folders.items()} == before
+
+
+def test_bronze_never_scores_the_unlabelled_source(spark, tmp_path):
+    both = sources(spark, train=[{}], test=[{}])
+    ingest_bronze({"test": both["train"], "train": both["train"]}, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "test")).first().Credit_Score is None
+    assert spark.read.parquet(str(tmp_path / "train")).first().Credit_Score == "Good"
+
+
+def test_the_silver_view_covers_several_files(spark, small_dir, tmp_path):
+    lake = Lake(str(tmp_path / "lake"))
+    counted = silver_view(spark, small_dir, lake).first().row_count
+    stored = spark.read.parquet(lake.silver)
+    assert len(stored.inputFiles()) >= 2 and stored.count() == counted
+
+
 def test_csv_lines_are_numbered_in_file_order(spark, tmp_path):
-    # A made-up landed file with more rows than fit in one small read split.
-    lines = ["ID,Name"] + [f"0x{i:05x},name {i}" for i in range(3000)]
-    (tmp_path / "train.csv").write_text("\n".join(lines) + "\n")
-    from creditlake.sources import scan_csv_numbered
-
-    rows = scan_csv_numbered(spark, str(tmp_path)).orderBy("line_no").collect()
-    assert [r["line_no"] for r in rows] == list(range(1, 3001))
-    assert [r["ID"] for r in rows] == [f"0x{i:05x}" for i in range(3000)]
+    # Made-up landed files; some cells hold line breaks.
+    for part in range(4):
+        lines = ["ID,Name"] + [f'0x{part}{i:04x},"name\n{i}"' for i in range(700)]
+        (tmp_path / f"part{part}.csv").write_text("\n".join(lines) + "\n")
+    numbered = scan_csv_numbered(spark, str(tmp_path))
+    rows = numbered.orderBy("line_no").collect()
+    assert [r["line_no"] for r in rows] == list(range(1, 2801))
+    assert [r["ID"] for r in rows] == [f"0x{part}{i:04x}" for part in range(4) for i in range(700)]
+    assert rows[700]["Name"] == "name\n0"
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange (range|hash)partitioning\([^)]*line_no", plan)
+
+
+def test_a_plain_session_needs_no_settings(small_dir):
+    code = (
+        "import sys; from pyspark.sql import SparkSession; from creditlake.plans.raw import stacked_positions\n"
+        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "print('rows', stacked_positions(spark, sys.argv[1]).count())"
+    )
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    run = subprocess.run([sys.executable, "-c", code, small_dir], cwd=root, env=os.environ | {"PYTHONPATH": root}, capture_output=True, text=True, timeout=300)
+    assert "rows" in run.stdout, run.stderr[-2000:]
