@@ -48,25 +48,43 @@ def repeated_window_words(windows: Column) -> Column:
     return F.aggregate(added, F.lit(0).cast("long"), lambda total, x: total + x)
 
 
+def common_words(docs: DataFrame) -> DataFrame:
+    """The commonest words of up to four letters of each language: _lang and common, commonest first."""
+    pattern = rf"(?<![^\x20\x09-\x0D])\p{{L}}{{1,{COMMON_LETTERS}}}(?![^\x20\x09-\x0D])"
+    words = docs.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(pattern), F.lit(0))).alias("word"))
+    order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    ranked = words.groupBy("lang", "word").count().withColumn("rank", F.row_number().over(order))
+    top = ranked.filter(F.col("rank") <= COMMON_WORDS).groupBy(F.col("lang").alias("_lang"))
+    return top.agg(F.array_sort(F.collect_list(F.struct("rank", "word"))).alias("top")).select("_lang", F.col("top.word").alias("common"))
+
+
 def statistics(docs: DataFrame) -> DataFrame:
-    """Counts per row of ``docs`` (doc_id, text, lang): the base of the quality rules.
+    """Counts per row of ``docs`` (doc_id, text, lang, common): the base of the quality rules.
 
-    Adds n_words, word_chars, n_symbols, n_dup_lines (lines with a word that
-    equal an earlier one), n_repeat_words, the character classes and ``words``.
+    Gives n_words, word_chars, n_symbols, n_dup_lines (lines with a word that
+    equal an earlier one), n_repeat_words, and two histograms: ``characters``
+    by class, and ``used``, how often each common word and any other occurs.
     """
     text = F.coalesce("text", F.lit(""))
-    split = docs.select("doc_id", "lang", text.alias("text"), F.array_remove(F.split(text, f"{_SPACE}+"), "").alias("words"))
+    # Most characters are lower-case letters, which are in no counted class.
+    rest = F.regexp_replace(text, "[a-z]+", "")
+    split = docs.select(
+        "doc_id", "lang", "common", text.alias("text"), rest.alias("rest"), F.array_remove(F.split(text, f"{_SPACE}+"), "").alias("words")
+    )
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     window = lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2))
+    letters = F.array(F.lit(""), *map(F.lit, _LETTERS))
+    letter = lambda word: F.get(letters, F.array_position("common", F.lower(word)).cast("int"))
     counted = split.select(
         "doc_id",
         "lang",
-        "words",
+        "common",
         F.size("words").cast("long").alias("n_words"),
         F.length("text").cast("long").alias("n_chars"),
-        _count(F.col("text"), r"[#*$%&|<>]").alias("n_symbols"),
-        F.array(*(_count(F.col("text"), pattern) for pattern in _CLASSES)).alias("classes"),
+        _count(F.col("rest"), r"[#*$%&|<>]").alias("n_symbols"),
+        F.array(*(_count(F.col("rest"), pattern) for pattern in _CLASSES)).alias("classes"),
         lines.alias("lines"),
+        F.array_join(F.transform("words", letter), "").alias("letters"),
         F.slice(F.transform("words", window), 1, F.greatest(F.size("words") - 2, F.lit(0))).alias("hashes"),
     )
     # Most texts repeat no window; only the others sort theirs.
@@ -74,53 +92,40 @@ def statistics(docs: DataFrame) -> DataFrame:
     pairs = F.transform("hashes", lambda h, i: F.struct(h.alias("hash"), i.alias("at")))
     placed = counted.withColumn("windows", F.when(repeats, F.sort_array(pairs)))
     total = F.aggregate("classes", F.lit(0).cast("long"), lambda a, b: a + b)
+    times = lambda letter: F.length("letters") - F.length(F.replace(F.col("letters"), F.lit(letter), F.lit("")))
+    used = F.array(*(times(letter).cast("long") for letter in _LETTERS[:COMMON_WORDS]), F.col("n_words") - F.length("letters"))
     return placed.select(
         "doc_id",
         "lang",
-        "words",
         "n_words",
         (F.col("n_chars") - F.element_at("classes", 1)).alias("word_chars"),
         "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(repeated_window_words(F.col("windows")), F.lit(0).cast("long")).alias("n_repeat_words"),
-        F.concat("classes", F.array(F.col("n_chars") - total)).alias("classes"),
+        F.concat("classes", F.array(F.col("n_chars") - total)).alias("characters"),
+        used.alias("used"),
     )
 
 
 def divergence(counts: Column, reference: Column) -> Column:
     """Jensen-Shannon distance (base 2, 0 to 1) between two histograms of counts; null if one is empty."""
     total = lambda h: F.aggregate(h, F.lit(0.0), lambda a, b: a + b)
-    share = lambda h: F.transform(h, lambda x: x / total(h))
     part = lambda x, mean: F.when(x > 0, x * F.log2(x / mean)).otherwise(0.0)
-    both = F.zip_with(share(counts), share(reference), lambda p, q: part(p, (p + q) / 2) + part(q, (p + q) / 2))
-    return F.when((total(counts) > 0) & (total(reference) > 0), F.sqrt(F.greatest(total(both) / 2, F.lit(0.0))))
+    both = lambda p, q: part(p, (p + q) / 2) + part(q, (p + q) / 2)
+    # The totals are bound by a list of one, or they would be summed again for every element.
+    sums = F.array(F.struct(total(counts).alias("p"), total(reference).alias("q")))
+    distance = lambda n: F.when(
+        (n["p"] > 0) & (n["q"] > 0),
+        F.sqrt(F.greatest(total(F.zip_with(counts, reference, lambda x, y: both(x / n["p"], y / n["q"]))) / 2, F.lit(0.0))),
+    )
+    return F.get(F.transform(sums, distance), 0)
 
 
-def language_references(docs: DataFrame) -> DataFrame:
-    """Histograms of each language over all of its documents, a row per language.
-
-    ``common`` holds its commonest words of up to four letters, ``word_counts``
-    how often each and all other words occur, ``class_counts`` the characters
-    of each class.
-    """
-    text = F.coalesce("text", F.lit(""))
-    words = docs.select("lang", F.explode(F.regexp_extract_all(F.lower(text), F.lit(rf"(?<![^\x20\x09-\x0D])\p{{L}}{{1,{COMMON_LETTERS}}}(?![^\x20\x09-\x0D])"), F.lit(0))).alias("word"))
-    ranked = words.groupBy("lang", "word").count().withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")))
-    top = ranked.filter(F.col("rank") <= COMMON_WORDS).groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
-    sums = [F.sum(_count(text, pattern)).alias(f"c{i}") for i, pattern in enumerate(_CLASSES)]
-    sums.append(F.sum(_count(text, r"[^\x20\x09-\x0D]+")).cast("double").alias("n_words"))
-    classes = docs.groupBy("lang").agg(F.sum(F.length(text)).alias("n"), *sums)
-    counts = [F.col(f"c{i}") for i in range(len(_CLASSES))]
-    histogram = F.transform(F.array(*counts, F.col("n") - sum(counts, F.lit(0))), lambda x: x.cast("double"))
-    known = F.coalesce(F.col("top.count").cast("array<double>"), F.array().cast("array<double>"))
-    others = F.col("n_words") - F.aggregate(known, F.lit(0.0), lambda a, b: a + b)
-    joined = classes.join(top.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")), "left")
-    return joined.select(
-        F.col("lang").alias("_lang"),
-        histogram.alias("class_counts"),
-        F.coalesce(F.col("top.word"), F.array().cast("array<string>")).alias("common"),
-        F.concat(known, F.array(others)).alias("word_counts"),
-    )
+def language_references(measured: DataFrame) -> DataFrame:
+    """Both histograms of each language over all of its documents, a row per language."""
+    sizes = {"characters": len(_CLASSES) + 1, "used": COMMON_WORDS + 1}
+    summed = {name: F.array(*(F.sum(F.get(name, i)).cast("double") for i in range(size))) for name, size in sizes.items()}
+    return measured.groupBy(F.col("lang").alias("_lang")).agg(*(total.alias(f"all_{name}") for name, total in summed.items()))
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -133,24 +138,19 @@ def judge(docs: DataFrame) -> DataFrame:
     repeated rows stay; other columns are left out; no rows give none.
     """
     docs = docs.select("doc_id", "text", "lang")
-    references = stored(language_references(docs), "language-histograms")
-    joined = statistics(docs).join(references, F.col("lang").eqNullSafe(F.col("_lang")), "left")
-    place = lambda word: F.array_position("common", F.lower(word)).cast("int")
-    letters = F.array_join(F.transform("words", lambda word: F.substring(F.lit(_LETTERS), F.coalesce(place(word), F.lit(0)), F.when(place(word) > 0, 1).otherwise(0))), "")
-    measured = joined.withColumn("letters", letters).drop("words")
-    used = F.transform(
-        F.slice(F.array(*map(F.lit, _LETTERS)), 1, F.size("common")),
-        lambda letter: (F.length("letters") - F.length(F.replace(F.col("letters"), letter, F.lit("")))).cast("double"),
-    )
-    characters = F.transform("classes", lambda x: x.cast("double"))
-    measured = measured.withColumn("used", F.concat(used, F.array((F.col("n_words") - F.length("letters")).cast("double")))).withColumn("characters", characters)
-    measured = measured.withColumn("character_distance", divergence(F.col("characters"), F.col("class_counts")))
-    measured = measured.withColumn("word_distance", divergence(F.col("used"), F.col("word_counts")))
+    same = F.col("lang").eqNullSafe(F.col("_lang"))
+    listed = docs.join(stored(common_words(docs), "common-words"), same, "left")
+    listed = listed.withColumn("common", F.coalesce("common", F.array().cast("array<string>")))
+    measured = stored(statistics(listed), "text-statistics")
+    joined = measured.join(language_references(measured), same)
+    numbers = lambda name: F.transform(name, lambda x: x.cast("double"))
+    joined = joined.withColumn("character_distance", divergence(numbers("characters"), F.col("all_characters")))
+    joined = joined.withColumn("word_distance", divergence(numbers("used"), F.col("all_used")))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     far = lambda distance, most, least: (F.col("n_words") >= least) & (F.coalesce(distance, F.lit(0.0)) > most)
     strange = far("character_distance", MOST_CHARACTER_DISTANCE, LEAST_WORDS_FOR_CHARACTERS)
     strange |= far("word_distance", MOST_WORD_DISTANCE, LEAST_WORDS_FOR_WORDS)
-    return measured.select(
+    return joined.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & ~strange).alias("kept"),
         "character_distance", "word_distance",
