@@ -21,6 +21,8 @@ BLOCK, ALLOW = "block", "allow"
 RULES = (("net/", BLOCK), ("example.net/en/", ALLOW), ("example.com/de/", BLOCK), ("org/fr/", ALLOW))
 # A mined rule needs this share of the decided pages, and must be right this often on them.
 SUPPORT, CONFIDENCE = 0.005, 0.9
+# It also needs this many pages: on a small list, every address would make rules of its own.
+LEAST_PAGES = 10
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -53,7 +55,7 @@ def address_parts(url: Column) -> Column:
     """The set of parts that mined rules combine, digits shown as 0.
 
     Host labels with their distance from the end, path segments with their
-    depth, the file ending, query names and whether there is a fragment.
+    depth, and, where present, the file ending, query names and a fragment.
     """
     labels = F.reverse(F.split(F.col("host"), r"\."))
     segments = F.array_remove(F.split(F.regexp_replace(F.col("path"), r"\.\w+$", ""), "/"), "")
@@ -61,11 +63,13 @@ def address_parts(url: Column) -> Column:
     query = F.regexp_extract_all(F.regexp_extract(url, r"\?([^#]*)", 1), F.lit(r"(?:^|&)([^=&]*)"), F.lit(1))
     others = F.array(
         F.concat(F.lit("ending:"), F.regexp_extract("path", r"(\.\w+)$", 1)),
-        F.concat(F.lit("fragment:"), url.contains("#").cast("string")),
+        F.when(url.contains("#"), F.lit("fragment")),
         F.concat(F.lit("scheme:"), F.regexp_extract(url, r"^(\w*)://", 1)),
     )
     parts = F.concat(numbered("host", labels), numbered("path", segments), F.transform(query, lambda name: F.concat(F.lit("query:"), name)), others)
-    return F.array_sort(F.array_distinct(F.transform(F.coalesce(parts, F.array()), lambda part: F.regexp_replace(part, r"(?<=:.{0,99})\d+", "0"))))
+    # What an address lacks says little, and every part that most have doubles the combinations.
+    present = F.filter(F.coalesce(parts, F.array()), lambda part: part.isNotNull() & ~part.endswith(":"))
+    return F.array_sort(F.array_distinct(F.transform(present, lambda part: F.regexp_replace(part, r"(?<=:.{0,99})\d+", "0"))))
 
 
 def mined_rules(decided: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
@@ -73,6 +77,7 @@ def mined_rules(decided: DataFrame, support: float = SUPPORT, confidence: float
 
     ``decided`` holds ``parts`` and the ``verdict`` of each decided page.
     """
+    support = min(1.0, max(support, LEAST_PAGES / max(1, decided.count())))
     verdict = F.concat(F.lit("verdict:"), "verdict")
     baskets = decided.select(F.concat("parts", F.array(verdict)).alias("items"))
     rules = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets).associationRules
