@@ -1,6 +1,7 @@
 """Reading raw files and tables, and writing and reading the lake's layers."""
 
 from creditlake.sources.io import (
+    bronze_rows,
     export_tables,
     ingest_bronze,
     landed_csv_files,
@@ -17,6 +18,7 @@ from creditlake.sources.lake import Lake, scratch_root
 
 __all__ = [
     "Lake",
+    "bronze_rows",
     "export_tables",
     "ingest_bronze",
     "landed_csv_files",

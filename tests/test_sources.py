@@ -11,7 +11,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from creditlake.plans.publish import refresh, silver_view
+from creditlake.plans.publish import refresh, refresh_from_csv, silver_view
 from creditlake.plans.schema import FACT, GOLD_TABLES
 from creditlake.sources import Lake, ingest_bronze, landed_csv_files, overwrite_parquet, parquet_view, scan_csv, scan_csv_numbered
 from rows import sources
@@ -115,6 +115,27 @@ def test_csv_lines_are_numbered_in_file_order(spark, tmp_path):
     assert not re.search(r"Exchange (range|hash)partitioning\([^)]*line_no", plan)
 
 
+def test_the_lake_is_rebuilt_from_csv_files_alone(spark, tmp_path):
+    # Made-up cells: padding, a tab, a backslash, quotes, a comma and both kinds of line break.
+    name = ' \tAna \\ "X", é\r\nB\n'
+    both = sources(spark, train=[{"Name": name}, {"Month": "January", "Name": "later copy"}], test=[{"Month": "September", "Name": None}])
+    landing = {source: str(tmp_path / "landing" / source) for source in both}
+    for source, df in both.items():
+        os.makedirs(landing[source])
+        header = [c for c in df.columns if c != "line_no"]
+        for i, row in enumerate(df.orderBy("line_no").collect()):
+            cells = ['"' + row[c].replace('"', '""') + '"' if row[c] else "" for c in header]
+            (tmp_path / "landing" / source / f"part{i}.csv").write_bytes((",".join(header) + "\n" + ",".join(cells) + "\n").encode())
+        (tmp_path / "landing" / source / "part0.csv.bak").write_text("not read")
+    lake = Lake(str(tmp_path / "lake"))
+    found = refresh_from_csv(spark, landing, lake)["silver"].orderBy("Month").collect()
+    assert [(r.Month, r.Name) for r in found] == [("January", name), ("September", name)]
+    (tmp_path / "landing" / "test" / "part0.csv").write_text("ID,Customer_ID,Month\n0x1,A,May\n")
+    with pytest.raises(ValueError, match="SSN"):
+        refresh_from_csv(spark, landing, lake)
+    assert spark.read.parquet(lake.silver).count() == 2
+
+
 def test_a_plain_session_needs_no_settings(small_dir):
     code = (
         "import sys; from pyspark.sql import SparkSession; from creditlake.plans.raw import stacked_positions\n"
