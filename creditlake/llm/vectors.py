@@ -25,7 +25,7 @@ from creditlake.llm.tables import read_table, stored
 
 LEAST_COSINE = 0.93
 PASSES, WINDOW = 24, 48
-# Members of a group are counted in slices of this many against the whole group.
+# Members of a group are compared in slices of about this many, two slices at a time.
 _SLICE = 4096
 
 
@@ -86,24 +86,35 @@ def sorted_links(distinct: DataFrame, least: float, passes: int, window: int) ->
 def count_links(grouped: DataFrame, least: float) -> DataFrame:
     """id and n_near, the vectors within reach of each (itself and equal ones included).
 
-    ``grouped`` has id, component, embedding and copies, one row per different vector.
+    ``grouped`` has id, component, embedding and copies, one row per different
+    vector.  A group is cut into slices, and each task compares two of them, so
+    a group of any size fits.
     """
     slices = grouped.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / _SLICE).cast("int").alias("slices"))
     own = F.pmod(F.xxhash64("id"), F.col("slices")).cast("int")
     dealt = grouped.join(slices, "component").filter("slices > 0").withColumn("own", own)
-    dealt = dealt.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
 
-    def count(group: pd.DataFrame) -> pd.DataFrame:
-        unit = np.array(group["embedding"].tolist(), dtype=np.float64)
+    def count(block: pd.DataFrame) -> pd.DataFrame:
+        unit = np.array(block["embedding"].tolist(), dtype=np.float64)
         unit /= np.abs(unit).max(axis=1, keepdims=True)
         unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-        asked = np.flatnonzero(group["own"] == group["slice"])
-        copies = group["copies"].to_numpy()
-        near = [((unit[asked[i : i + 256]] @ unit.T) >= least) @ copies for i in range(0, len(asked), 256)]
-        return pd.DataFrame({"id": group["id"].to_numpy()[asked], "n_near": np.concatenate([np.zeros(0, np.int64), *near])})
-
-    columns = dealt.select("component", "slice", "own", "id", "embedding", "copies")
-    return columns.groupBy("component", "slice").applyInPandas(count, f"id {dict(grouped.dtypes)['id']}, n_near long")
+        own, copies = block["own"].to_numpy(), block["copies"].to_numpy()
+        left, right = np.flatnonzero(own == block["low"]), np.flatnonzero(own == block["high"])
+        apart = block["low"].iloc[0] != block["high"].iloc[0]
+        near = np.zeros(len(block), np.int64)
+        for start in range(0, len(left), 256):
+            rows = left[start : start + 256]
+            close = unit[rows] @ unit[right].T >= least
+            near[rows] += close @ copies[right]
+            if apart:
+                near[right] += copies[rows] @ close
+        return pd.DataFrame({"id": block["id"].to_numpy(), "n_near": near})
+
+    low, high = F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    blocks = dealt.select("component", low, high, "own", "id", "embedding", "copies").groupBy("component", "low", "high")
+    counted = blocks.applyInPandas(count, f"id {dict(grouped.dtypes)['id']}, n_near long")
+    return counted.groupBy("id").agg(F.sum("n_near").alias("n_near"))
 
 
 def near_identical(vectors: DataFrame, least: float = LEAST_COSINE, passes: int = PASSES, window: int = WINDOW) -> DataFrame:

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
+from creditlake.llm import vectors as module
 from creditlake.llm.vectors import near_identical
 
 
-def test_links_against_all_pairs(spark):
+@pytest.mark.parametrize("slice_size", [4096, 3])
+def test_links_against_all_pairs(spark, monkeypatch, slice_size):
+    monkeypatch.setattr(module, "_SLICE", slice_size)
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((40, 32))
     rows = []
