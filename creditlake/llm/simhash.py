@@ -58,15 +58,16 @@ def fingerprint(text: str | None, length: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (a long with the same 64 bits) of each row."""
+    """doc_id, version (a hash of the text) and fingerprint (a long with the same 64 bits) of each row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(text.as_py(), length) for text in batch.column(1)], "<u8")
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view("<i8"))], names=["doc_id", "fingerprint"])
+            columns = [batch.column(0), batch.column(2), pa.array(found.view("<i8"))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "version", "fingerprint"])
 
-    schema = T.StructType([docs.schema["doc_id"], T.StructField("fingerprint", T.LongType())])
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("version", T.LongType()), T.StructField("fingerprint", T.LongType())])
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("version")).mapInArrow(run, schema)
 
 
 def _tree_pairs(values: np.ndarray, members: np.ndarray, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -135,6 +136,18 @@ def fingerprint_links(found: DataFrame, bits: int = MOST_BITS) -> DataFrame:
     return dealt.repartition("part", "point").mapInArrow(search, "left long, right long")
 
 
+def _groups(docs: DataFrame, length: int, bits: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprints of all rows, and the component of each different one with its smallest doc_id."""
+    if not 0 <= bits <= 15:
+        raise ValueError("the distance must be from 0 to 15 bits")
+    prints = stored(fingerprints(docs, length), "fingerprints")
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    member = components(fingerprint_links(distinct.select("fingerprint"), bits))
+    linked = distinct.join(member, F.col("fingerprint") == F.col("node"), "left")
+    group = F.coalesce("component", "fingerprint")
+    return prints, stored(linked.select("fingerprint", "first_id", group.alias("component")), "fingerprint-groups")
+
+
 def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, bits: int = MOST_BITS) -> DataFrame:
     """doc_id, fingerprint and component_id of each row of ``docs`` (doc_id, text).
 
@@ -144,24 +157,33 @@ def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, bits: int = MO
     without a doc_id count as documents but name no component; other columns
     are left out.  An empty table gives no rows.
     """
-    if not 0 <= bits <= 15:
-        raise ValueError("the distance must be from 0 to 15 bits")
-    prints = stored(fingerprints(docs, length), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    member = components(fingerprint_links(distinct.select("fingerprint"), bits))
-    linked = distinct.join(member, F.col("fingerprint") == F.col("node"), "left")
-    group = F.coalesce("component", "fingerprint")
-    named = stored(linked.select("fingerprint", "first_id", group.alias("component")), "fingerprint-groups")
+    prints, named = _groups(docs, length, bits)
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     ids = named.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each(docs: DataFrame, length: int = SHINGLE_WORDS, bits: int = MOST_BITS) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its group, with their columns."""
-    groups = near_duplicates(docs, length, bits)
-    kept = groups.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("_kept_id"), "left_semi")
+    """One row of ``docs`` for each group of near-duplicates, with its columns.
+
+    It is the row with the smallest doc_id; a row without one stays only if its
+    whole group has none.  Different texts that share a doc_id are judged apart,
+    and of repeated rows one stays.
+    """
+    prints, named = _groups(docs, length, bits)
+    texts = prints.groupBy("fingerprint", "doc_id", "version").agg(F.count(F.lit(1)).alias("rows"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version", "rows")
+    firsts = texts.groupBy("fingerprint").agg(F.min(row).alias("first"))
+    firsts = firsts.join(named.select("fingerprint", "component"), "fingerprint").groupBy("component").agg(F.min("first").alias("first"))
+    chosen = stored(firsts.select("first.*"), "kept-documents")
+
+    def rows_of(wanted: DataFrame) -> DataFrame:
+        same = docs["doc_id"].eqNullSafe(wanted["doc_id"]) & (F.xxhash64(docs["text"]) == wanted["version"])
+        return docs.join(wanted, same, "left_semi")
+
+    # Only rows that occur several times are compared by their whole text.
+    repeated = rows_of(chosen.filter("rows > 1")).dropDuplicates(["doc_id", "text"])
+    return rows_of(chosen.filter("rows = 1")).unionByName(repeated)
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,6 +66,15 @@ def test_groups_against_all_pairs(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (1, "quite another text"), (2, "A b c d"), (None, "a b c D"), (None, "no id here"), (None, "no id here"), (3, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "9 as version", "8 as first")
+    kept = simhash.one_of_each(docs)
+    assert kept.columns == docs.columns
+    found = [(r.doc_id, r.text) for r in kept.collect()]
+    assert sorted(found, key=str) == sorted([(1, "a b c d"), (1, "quite another text"), (None, "no id here"), (3, None)], key=str)
+
+
 def test_tree_finds_every_pair():
     rng = np.random.default_rng(1)
     values = rng.integers(0, 2**63, 1500).astype("<u8")
