@@ -193,7 +193,7 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Dete
     chosen = [known.filter(F.col("_toxic") == label).orderBy(F.xxhash64("_id"), "_id").limit(rows) for label in (0, 1)]
     # Bounded by `rows`, so it fits into every task.
     sample = F.broadcast(chosen[0].unionByName(chosen[1]))
-    training = stored(docs.join(sample, F.col("doc_id") == F.col("_id")).select("text", F.col("_toxic").alias("toxic")), "labelled-texts")
+    training = stored(docs.select("doc_id", "text").join(sample, F.col("doc_id") == F.col("_id")).select("text", F.col("_toxic").alias("toxic")), "labelled-texts")
     listed = training.select("toxic", F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}]+")).alias("words"))
     # Copies of one text would make all of its words look like terms, so texts that share the
     # three smallest hashes of their words count once.

@@ -53,7 +53,7 @@ def test_held_out_accuracy_and_odd_rows(spark, data_root):
 
 
 def test_no_labels_and_no_documents(spark):
-    docs = spark.createDataFrame([(1, "a b", 0), (2, None, 1)], "doc_id long, text string, toxic int")
+    docs = spark.createDataFrame([(1, "a b", 0, 5), (2, None, 1, 6)], "doc_id long, text string, toxic int, _id int")
     labels = spark.createDataFrame([(None, 1), (1, None)], "doc_id long, toxic int")
     kept = toxicity.without_toxic(docs, labels)
     assert kept.columns == docs.columns and kept.count() == 2
