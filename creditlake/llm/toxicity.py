@@ -166,15 +166,19 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def logistic_weights(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
-    """Weights (the first for the constant) of a logistic model, by Newton's method."""
+def logistic_weights(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-3, counts: np.ndarray | None = None) -> np.ndarray:
+    """Weights (the first for the constant) of a logistic model, by Newton's method.
+
+    ``counts`` says how many documents each row stands for, one if left out.
+    """
     x = np.column_stack([np.ones(len(features)), features])
+    counts = np.ones(len(x)) if counts is None else counts
     weights = np.zeros(x.shape[1])
-    ridge = penalty * np.eye(x.shape[1]) * max(1, len(x))
+    ridge = penalty * np.eye(x.shape[1]) * max(1, counts.sum())
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (labels - chance) - ridge @ weights
-        step = np.linalg.solve((x * (chance * (1 - chance))[:, None]).T @ x + ridge, slope)
+        slope = x.T @ (counts * (labels - chance)) - ridge @ weights
+        step = np.linalg.solve((x * (counts * chance * (1 - chance))[:, None]).T @ x + ridge, slope)
         weights += step
         if np.abs(step).max() < 1e-8:
             break
@@ -185,11 +189,13 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Dete
     """Learn terms and weights from labelled documents that aren't held out.
 
     ``labels`` has doc_id and toxic (0 or 1); of repeated labels the highest
-    counts.  At most ``rows`` documents of each class are used.  Without
-    labelled documents the detector finds nothing and scores everything low.
+    counts.  At most ``rows`` documents of each class are used, and stand for all
+    labelled ones of their class, so scores keep to the true share of abuse.
+    Without labelled documents the detector finds nothing and scores everything low.
     """
     usable = labels.filter("doc_id is not null and toxic is not null").filter(~held_out(F.col("doc_id")))
     known = usable.groupBy(F.col("doc_id").alias("_id")).agg(F.max("toxic").alias("_toxic"))
+    labelled = {row["_toxic"]: row["count"] for row in known.groupBy("_toxic").count().filter(F.col("_toxic").isin(0, 1)).collect()}
     chosen = [known.filter(F.col("_toxic") == label).orderBy(F.xxhash64("_id"), "_id").limit(rows) for label in (0, 1)]
     # Bounded by `rows`, so it fits into every task.
     sample = F.broadcast(chosen[0].unionByName(chosen[1]))
@@ -220,11 +226,12 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Dete
     if not table:
         detector.weights = [-10.0, 0, 0, 0, 0]
         return detector
-    x, y = np.repeat([row.x for row in table], [row["count"] for row in table], axis=0), np.repeat([row.toxic for row in table], [row["count"] for row in table])
-    weights = logistic_weights(x, y, 1e-5)
+    x, y = np.array([row.x for row in table]), np.array([row.toxic for row in table])
+    stands_for = np.array([row["count"] * max(1, labelled[row.toxic] / rows) for row in table])
+    weights = logistic_weights(x, y, 1e-5, stands_for)
     while (weights[1:] < 0).any():  # a hit never speaks for a text
         x = x * (weights[1:] >= 0)
-        weights = logistic_weights(x, y, 1e-5)
+        weights = logistic_weights(x, y, 1e-5, stands_for)
     detector.weights = weights.tolist()
     return detector
 

@@ -52,6 +52,31 @@ def test_held_out_accuracy_and_odd_rows(spark, data_root):
     assert all(0 <= r.score <= 1 for r in odd)
 
 
+INSULTS = ["blockhead", "numskull", "dunderhead", "nitwit", "dimwit"]
+
+
+def made_up_documents(spark, clean, toxic):
+    """Documents and labels made up for the test: mild insults among random words, and single ones in some clean documents."""
+    rng = random.Random(3)
+    fillers = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(400)]
+    rows = []
+    for i in range(clean + toxic):
+        hits = rng.choice([1, 4, 4]) if i < toxic else int(rng.random() < 0.05)
+        words = rng.sample(fillers, 15) + rng.sample(INSULTS, hits)
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), int(i < toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return table.select("doc_id", "text"), table.select("doc_id", "toxic"), fillers
+
+
+def test_bounded_training_keeps_the_scores(spark):
+    docs, labels, fillers = made_up_documents(spark, 12_000, 1_000)
+    whole, bounded = toxicity.learn(docs, labels), toxicity.learn(docs, labels, rows=600)
+    for hits in range(5):
+        text = " ".join(fillers[:15] + INSULTS[:hits])
+        assert abs(whole.score(text) - bounded.score(text)) < 0.1, (hits, whole.score(text), bounded.score(text))
+
+
 def test_no_labels_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "a b", 0, 5), (2, None, 1, 6)], "doc_id long, text string, toxic int, _id int")
     labels = spark.createDataFrame([(None, 1), (1, None)], "doc_id long, toxic int")
