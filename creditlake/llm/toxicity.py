@@ -30,6 +30,9 @@ LEAST_DEVIATIONS = 5
 STEM_LETTERS, STEM = (4, 5, 6), "*"
 # Shorter terms, and all stems, are only found as they are written.
 LEAST_LETTERS_FOR_EDITS = 5
+# A word one edit from a term is a word of its own, not a misspelling, if this many clean training
+# documents have it and it is not as rare there as a term has to be.
+LEAST_ORDINARY = 3
 # Words on either side of a hit that are searched for signs of quotation.
 CONTEXT = 6
 
@@ -118,28 +121,32 @@ class TermAutomaton:
 
 @dataclass
 class Detector:
-    """The learned terms and the weights of the hits in a text."""
+    """The learned terms, the weights of the hits in a text, and ordinary words that only look like misspelt terms."""
 
     terms: Sequence[str]
     weights: Sequence[float] = ()
+    ordinary: frozenset[str] = frozenset()
     automaton: TermAutomaton | None = field(default=None, repr=False)
     seen: set[str] = field(default_factory=set, repr=False)
     found: dict[str, int] = field(default_factory=dict, repr=False)
 
     def __getstate__(self) -> dict:
-        return {"terms": self.terms, "weights": self.weights, "automaton": None, "seen": set(), "found": {}}
+        return {"terms": self.terms, "weights": self.weights, "ordinary": self.ordinary, "automaton": None, "seen": set(), "found": {}}
+
+    def edits(self, word: str) -> int | None:
+        """Edits between ``word`` and its closest term, None if there is none so close or the word is ordinary."""
+        self.automaton = self.automaton or TermAutomaton(self.terms)
+        return None if word in self.ordinary else self.automaton.match(word)
 
     def features(self, text: str | None) -> tuple[float, ...]:
         """Logarithms of the exact, misspelt and quoted hits, and hits per word."""
         words = (text or "").lower().split()
         distinct = set(words)
         if new := distinct - self.seen:
-            self.automaton = self.automaton or TermAutomaton(self.terms)
             if len(self.seen) > 500_000:  # bounds the worker's memory
                 self.seen, self.found, new = set(), {}, distinct
             self.seen |= new
-            match = self.automaton.match
-            self.found.update((word, edits) for word in new if (edits := match(word.strip(_EDGES))) is not None)
+            self.found.update((word, edits) for word in new if (edits := self.edits(word.strip(_EDGES))) is not None)
         if self.found.keys().isdisjoint(distinct):
             return 0.0, 0.0, 0.0, 0.0
         hits = [0, 0, 0]
@@ -185,6 +192,23 @@ def logistic_weights(features: np.ndarray, labels: np.ndarray, penalty: float =
     return weights
 
 
+def ordinary_words(detector: Detector, texts: DataFrame, toxic: int, clean: int) -> frozenset[str]:
+    """Words one edit from a term that are common in clean documents.
+
+    ``texts`` has toxic and tokens, the different words of a text; ``toxic`` and
+    ``clean`` are its numbers of rows.
+    """
+
+    @F.pandas_udf("boolean")
+    def misspelt(words: pd.Series) -> pd.Series:
+        return words.map(lambda word: detector.edits(word) == 1).astype(bool)
+
+    words = texts.select("toxic", F.explode("tokens").alias("word")).groupBy("word")
+    counts = words.agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    common = counts.filter((F.col("good") >= LEAST_ORDINARY) & (F.col("good") * toxic > MOST_CLEAN_SHARE * F.col("bad") * clean))
+    return frozenset(row.word for row in common.filter(misspelt("word")).select("word").collect())
+
+
 def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Detector:
     """Learn terms and weights from labelled documents that aren't held out.
 
@@ -200,12 +224,14 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Dete
     # Bounded by `rows`, so it fits into every task.
     sample = F.broadcast(chosen[0].unionByName(chosen[1]))
     training = stored(docs.select("doc_id", "text").join(sample, F.col("doc_id") == F.col("_id")).select("text", F.col("_toxic").alias("toxic")), "labelled-texts")
-    listed = training.select("toxic", F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}]+")).alias("words"))
+    lower = F.lower(F.coalesce("text", F.lit("")))
+    tokens = F.transform(F.split(lower, r"(?U)\s+"), lambda word: F.btrim(word, F.lit(_EDGES)))
+    listed = training.select("toxic", F.array_distinct(F.split(lower, r"[^\p{L}]+")).alias("words"), F.array_distinct(tokens).alias("tokens"))
     # Copies of one text would make all of its words look like terms, so texts that share the
     # three smallest hashes of their words count once.
     hashes = F.transform("words", lambda word: F.xxhash64(word))
     single = listed.withColumn("sketch", F.slice(F.array_sort(hashes), 1, 3)).dropDuplicates(["toxic", "sketch"])
-    single = stored(single.select("toxic", "words"), "labelled-words")
+    single = stored(single.select("toxic", "words", "tokens"), "labelled-words")
     stems = [F.transform(F.filter("words", lambda w, n=n: F.length(w) > n), lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit(STEM))) for n in STEM_LETTERS]
     words = single.select("toxic", F.explode(F.array_distinct(F.concat("words", *stems))).alias("word"))
     totals = single.agg(F.sum("toxic"), F.count(F.lit(1))).first()
@@ -216,6 +242,7 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Dete
     telling = (F.col("bad") - chance) >= LEAST_DEVIATIONS * F.sqrt(chance)
     terms = counts.filter((share >= LEAST_SHARE) & (F.col("bad") >= 2) & (other <= MOST_CLEAN_SHARE * share) & telling)
     detector = Detector([row.word for row in terms.orderBy(F.desc("bad"), "word").limit(MOST_TERMS).collect()])
+    detector.ordinary = ordinary_words(detector, single, toxic, clean)
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
@@ -227,12 +254,14 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Dete
         detector.weights = [-10.0, 0, 0, 0, 0]
         return detector
     x, y = np.array([row.x for row in table]), np.array([row.toxic for row in table])
+    # Labelled misspellings are too few for a weight of their own, so they weigh as much as exact hits.
+    x = np.column_stack([x[:, 0] + x[:, 1], x[:, 2:]])
     stands_for = np.array([row["count"] * max(1, labelled[row.toxic] / rows) for row in table])
     weights = logistic_weights(x, y, 1e-5, stands_for)
     while (weights[1:] < 0).any():  # a hit never speaks for a text
         x = x * (weights[1:] >= 0)
         weights = logistic_weights(x, y, 1e-5, stands_for)
-    detector.weights = weights.tolist()
+    detector.weights = weights[[0, 1, 1, 2, 3]].tolist()
     return detector
 
 

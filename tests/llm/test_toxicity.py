@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from creditlake.llm import toxicity
 from creditlake.llm.tables import read_table
 
@@ -77,6 +79,15 @@ def test_bounded_training_keeps_the_scores(spark):
         assert abs(whole.score(text) - bounded.score(text)) < 0.1, (hits, whole.score(text), bounded.score(text))
 
 
+def test_misspelt_insults_are_caught_and_ordinary_words_are_not(spark):
+    docs, labels, fillers = made_up_documents(spark, 1_500, 300)
+    # "litwit" is made up for the test: an ordinary word, one letter from an insult.
+    docs = docs.withColumn("text", F.when(F.col("doc_id") % 4 == 0, F.concat("text", F.lit(" litwit"))).otherwise(F.col("text")))
+    detector = toxicity.learn(docs, labels)
+    assert detector.score(" ".join(fillers[:15] + ["blockhed", "numskul", "dunderhaed", "dunderhed", "nitwiit"])) >= 0.5
+    assert detector.score(" ".join(fillers[:15] + ["litwit"] * 5)) < 0.5
+
+
 def test_no_labels_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "a b", 0, 5), (2, None, 1, 6)], "doc_id long, text string, toxic int, _id int")
     labels = spark.createDataFrame([(None, 1), (1, None)], "doc_id long, toxic int")
