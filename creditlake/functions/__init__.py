@@ -1,6 +1,7 @@
 """Column expressions shared by the cleaning, modelling and reporting code."""
 
 from creditlake.functions.expressions import (
+    BLANK_CHARACTERS,
     BLANK_PATTERN,
     KEY_SEPARATOR,
     MONTH_NAMES,
@@ -18,6 +19,7 @@ from creditlake.functions.expressions import (
 )
 
 __all__ = [
+    "BLANK_CHARACTERS",
     "BLANK_PATTERN",
     "KEY_SEPARATOR",
     "MONTH_NAMES",

@@ -40,11 +40,11 @@ NA_TOKENS: tuple[str, ...] = (
 # Characters that make a cell blank: the Unicode White_Space set plus the
 # information separators U+001C to U+001F (which Python also counts as white
 # space).  Spelled out so that Java and RE2 regex engines agree.
-_BLANK_CHARS = (
+BLANK_CHARACTERS = (
     r"\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
-BLANK_PATTERN = rf"^[{_BLANK_CHARS}]*\z"
+BLANK_PATTERN = rf"^[{BLANK_CHARACTERS}]*\z"
 
 # A plain decimal number with optional space padding, sign and exponent.
 # Anything else ('23_', '1_000', '1,000', '7d', 'inf', 'NaN', '0x10', tab

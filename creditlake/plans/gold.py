@@ -237,7 +237,7 @@ def star_from_folder(spark: SparkSession, source_dir: str, compat: bool = False)
 
 def star_from_silver(spark: SparkSession, source_dir: str, compat: bool = False) -> dict[str, DataFrame]:
     """The star on top of silver that is cleaned and written once, for queries of several tables."""
-    lake = Lake.for_job(spark, "star_compat" if compat else "star", source_dir)
+    lake = Lake.for_job(spark, "star_compat" if compat else "star")
     return gold_tables(publish_silver(spark, read_raw_sources(spark, source_dir), lake, compat=compat), compat)
 
 
@@ -246,13 +246,13 @@ def star_from_silver(spark: SparkSession, source_dir: str, compat: bool = False)
 
 def build_gold(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish silver and the four star tables, replacing earlier ones; summarise them."""
-    lake = lake or Lake.for_job(spark, "gold", source_dir)
+    lake = lake or Lake.for_job(spark, "gold")
     return star_summary(publish_star(spark, source_dir, lake))
 
 
 def build_gold_compat(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """As :func:`build_gold` from the compatibility silver with the null-skipping key."""
-    lake = lake or Lake.for_job(spark, "gold_compat", source_dir)
+    lake = lake or Lake.for_job(spark, "gold_compat")
     return star_summary(publish_star(spark, source_dir, lake, compat=True))
 
 
@@ -282,8 +282,11 @@ def silver_row_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def surrogate_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many distinct attribute tuples share a key under each formula."""
-    return key_collisions(silver_from_folder(spark, source_dir))
+    """How many distinct attribute tuples share a key under each formula.
+
+    Silver is written once, since each dimension reads it.
+    """
+    return key_collisions(publish_silver(spark, read_raw_sources(spark, source_dir), Lake.for_job(spark, "collisions")))
 
 
 def fact_with_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -293,7 +296,7 @@ def fact_with_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def star_integrity(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build and publish the star, then check its invariants on the published tables."""
-    lake = lake or Lake.for_job(spark, "integrity", source_dir)
+    lake = lake or Lake.for_job(spark, "integrity")
     star = publish_star(spark, source_dir, lake)
     silver = spark.read.parquet(lake.silver)
     return integrity_checks(silver, star)

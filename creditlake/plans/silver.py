@@ -226,13 +226,13 @@ def _fails(c: Column) -> Column:
 
 def build_silver(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Clean both raw sources into the silver table, replace it in the lake, return it."""
-    lake = lake or Lake.for_job(spark, "silver", source_dir)
+    lake = lake or Lake.for_job(spark, "silver")
     return publish_silver(spark, read_raw_sources(spark, source_dir), lake)
 
 
 def build_silver_compat(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """As :func:`build_silver`, with null text stored as 'None' or 'nan'."""
-    lake = lake or Lake.for_job(spark, "silver_compat", source_dir)
+    lake = lake or Lake.for_job(spark, "silver_compat")
     return publish_silver(spark, read_raw_sources(spark, source_dir), lake, compat=True)
 
 
@@ -262,7 +262,7 @@ def ages_in_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def age_quarantine(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write the customer-months that the age rule removes apart from silver; return them."""
-    lake = lake or Lake.for_job(spark, "age_quarantine", source_dir)
+    lake = lake or Lake.for_job(spark, "age_quarantine")
     df = typed(repaired_text(deduplicated(raw_records(read_raw_sources(spark, source_dir)))))
     rejected = age_rejected(df).select(CUSTOMER, "Month", "Age", SOURCE, POSITION)
     path = lake.quarantine("age")
@@ -309,7 +309,8 @@ def silver_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 # of the DataFrame plan above, so tests can compare the two.  ``CLEANING_STAGES``
 # is a list of common table expressions, one per stage of the chain; each
 # constant below selects from the stage it describes.
-def _missing_sql(c: str) -> str:
+def missing_sql(c: str) -> str:
+    """SQL for ``c``, null where it is a missing-value token or blank."""
     tokens = ", ".join("'" + t + "'" for t in ("", *NA_TOKENS))
     return f"CASE WHEN {c} IN ({tokens}) OR regexp_matches({c}, '{BLANK_PATTERN}') THEN NULL ELSE {c} END"
 
@@ -376,7 +377,7 @@ landed AS (
   UNION ALL
   SELECT 'train', 1, line_no, {_DATA}, {LABEL} FROM credit_train
 ),
-nulled AS (SELECT source, source_rank, line_no, {", ".join(f"{_missing_sql(c)} AS {c}" for c in RAW_COLUMNS)} FROM landed),
+nulled AS (SELECT source, source_rank, line_no, {", ".join(f"{missing_sql(c)} AS {c}" for c in RAW_COLUMNS)} FROM landed),
 kept AS (
   SELECT * FROM nulled
   QUALIFY row_number() OVER (PARTITION BY Customer_ID, Month ORDER BY source_rank, line_no) = 1

@@ -8,16 +8,18 @@ from creditlake.sources.io import (
     load_star,
     overwrite_parquet,
     parquet_view,
+    read_if_written,
     read_raw_sources,
     read_table,
     scan_csv,
     scan_csv_numbered,
     table_path,
 )
-from creditlake.sources.lake import Lake, scratch_root
+from creditlake.sources.lake import Lake, LakeVersions, scratch_root
 
 __all__ = [
     "Lake",
+    "LakeVersions",
     "bronze_rows",
     "export_tables",
     "ingest_bronze",
@@ -25,6 +27,7 @@ __all__ = [
     "load_star",
     "overwrite_parquet",
     "parquet_view",
+    "read_if_written",
     "read_raw_sources",
     "read_table",
     "scan_csv",

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -62,20 +63,25 @@ def read_raw_sources(
     return out
 
 
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read comma-separated files with a header, every cell as text.
 
     Quotes are doubled inside quoted cells; leading and trailing white space
     is kept, so cells arrive exactly as landed.  Columns are bound by the
     header names.  ``path`` may be a folder, searched recursively for
     ``*.csv`` files.
+
+    A cell may hold line breaks, so only a reader that starts at the top of a
+    file knows where rows begin, and each file is read by one task.  Where no
+    cell holds any, pass ``line_breaks=False``: Spark then splits large files
+    over many tasks.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("enforceSchema", False)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("recursiveFileLookup", True)
@@ -84,25 +90,26 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def scan_csv_numbered(spark: SparkSession, path: str, position: str = POSITION) -> DataFrame:
-    """:func:`scan_csv` plus ``position``, the 1-based line of each row in file order.
+def scan_csv_numbered(spark: SparkSession, path: str, position: str = POSITION, line_breaks: bool = True) -> DataFrame:
+    """:func:`scan_csv` plus ``position``, the 1-based number of each row in file order.
 
     Files are ordered by path, and numbering runs through all of them, so with
     one file per source it is that file's data-line number.  The rows are
-    checkpointed as they are read and never sorted: a file is read in order by
-    one task, so a row's number is its place in the file plus the rows of the
-    files before.  A large source should therefore land as many files.
+    checkpointed as they are read and never sorted: a block of a file is read in
+    order by one task, so a row's number is its place in the block plus the
+    rows of the blocks before.  With ``line_breaks`` a whole file is one block,
+    so a large source should then land as many files.
     """
     scratch_root(spark)
-    df = scan_csv(spark, path)
+    df = scan_csv(spark, path, line_breaks)
     data = df.columns
-    record = F.monotonically_increasing_id()
-    read = df.select(*data, F.col("_metadata.file_path").alias("_file"), record.alias("_record")).checkpoint()
-    files = read.groupBy("_file").agg(F.min("_record").alias("_first"), F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.select("_file", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
-    # One small row per file, of which the driver lists all anyway.
-    numbered = read.join(F.broadcast(offsets), "_file")
+    block = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
+    read = df.select(*data, *(value.alias(name) for name, value in block.items()), F.monotonically_increasing_id().alias("_record")).checkpoint()
+    blocks = read.groupBy(*block).agg(F.min("_record").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(*block, (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    # One small row per block, of which the driver lists all anyway.
+    numbered = read.join(F.broadcast(offsets), list(block))
     return numbered.select((F.col("_record") + F.col("_offset")).alias(position), *data)
 
 
@@ -111,6 +118,16 @@ def overwrite_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet dataset at ``path``, or no rows if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def parquet_view(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Register every file of the dataset at ``path`` as one view ``name``.
 
@@ -188,6 +205,7 @@ __all__ = [
     "load_star",
     "overwrite_parquet",
     "parquet_view",
+    "read_if_written",
     "read_raw_sources",
     "read_table",
     "scan_csv",

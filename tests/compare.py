@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-RAW_VIEWS = ("credit_train", "credit_test", "landing_objects")
+RAW_VIEWS = ("credit_train", "credit_test", "landing_objects", "credit_deliveries")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -27,6 +27,8 @@ def _same(a, b) -> bool:
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is b
+        if a == b:
+            return True
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)

@@ -145,3 +145,17 @@ def test_a_plain_session_needs_no_settings(small_dir):
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     run = subprocess.run([sys.executable, "-c", code, small_dir], cwd=root, env=os.environ | {"PYTHONPATH": root}, capture_output=True, text=True, timeout=300)
     assert "rows" in run.stdout, run.stderr[-2000:]
+
+
+def test_large_files_are_read_in_blocks_and_numbered_in_order(spark, tmp_path):
+    for name, first in (("b", 3000), ("a", 0)):
+        lines = ["name,text", *(f'{i},"cell, {i}"' for i in range(first, first + 3000))]
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines) + "\n")
+    size = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(size, "10000")
+    try:
+        assert scan_csv(spark, str(tmp_path), line_breaks=False).rdd.getNumPartitions() > 8
+        numbered = scan_csv_numbered(spark, str(tmp_path), line_breaks=False).collect()
+    finally:
+        spark.conf.unset(size)
+    assert sorted((row.line_no, row.name, row.text) for row in numbered) == [(i + 1, str(i), f"cell, {i}") for i in range(6000)]
