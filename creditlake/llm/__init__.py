@@ -13,6 +13,9 @@ Each module holds one operator as functions over DataFrames, and a job of
 * ``mixing``        - samples sources to target weights
 * ``url_rules``     - blocks and allows pages by rules, listed and mined
 * ``personal_data`` - finds personal data in text
+* ``collocations``  - phrases whose words stand together unusually often
+* ``pieces``        - SentencePiece encoding and decoding
+* ``negatives``     - similar vectors with another label, for contrastive training
 
 ``components`` (connected components), ``tables`` and ``words`` are shared.
 """
