@@ -3,8 +3,9 @@
 Listed rules name a host and the start of a path; the longest that fits
 decides.  Most addresses fit none.  For them, rules are mined: frequent
 pattern growth finds combinations of address parts that go along with one
-verdict among the pages the list decides.  Each combination is looked up in
-an index from parts to rules, once per different set of parts.
+verdict among the pages the list decides.  Combinations that say nothing new
+are dropped.  The others are found through an index of their rarest parts, once
+per different set of parts.
 """
 
 from __future__ import annotations
@@ -21,8 +22,6 @@ BLOCK, ALLOW = "block", "allow"
 RULES = (("net/", BLOCK), ("example.net/en/", ALLOW), ("example.com/de/", BLOCK), ("org/fr/", ALLOW))
 # A mined rule needs this share of the decided pages, and must be right this often on them.
 SUPPORT, CONFIDENCE = 0.005, 0.9
-# It also needs this many pages: on a small list, every address would make rules of its own.
-LEAST_PAGES = 10
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -69,15 +68,20 @@ def address_parts(url: Column) -> Column:
     parts = F.concat(numbered("host", labels), numbered("path", segments), F.transform(query, lambda name: F.concat(F.lit("query:"), name)), others)
     # What an address lacks says little, and every part that most have doubles the combinations.
     present = F.filter(F.coalesce(parts, F.array()), lambda part: part.isNotNull() & ~part.endswith(":"))
-    return F.array_sort(F.array_distinct(F.transform(present, lambda part: F.regexp_replace(part, r"(?<=:.{0,99})\d+", "0"))))
+    kind, value = (lambda part: F.substring_index(part, ":", 1)), (lambda part: F.substring(part, F.instr(part, ":"), F.length(part)))
+    return F.array_sort(F.array_distinct(F.transform(present, lambda part: F.concat(kind(part), F.regexp_replace(value(part), r"\d+", "0")))))
+
+
+def _rank() -> Column:
+    """What decides between rules that fit the same page."""
+    return F.struct("confidence", "support", "mined_verdict")
 
 
 def mined_rules(decided: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
-    """Combinations of parts that imply a verdict: parts, mined_verdict, confidence, support.
+    """Combinations of parts that imply a verdict: rule_parts, mined_verdict, confidence, support.
 
     ``decided`` holds ``parts`` and the ``verdict`` of each decided page.
     """
-    support = min(1.0, max(support, LEAST_PAGES / max(1, decided.count())))
     verdict = F.concat(F.lit("verdict:"), "verdict")
     baskets = decided.select(F.concat("parts", F.array(verdict)).alias("items"))
     rules = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets).associationRules
@@ -88,7 +92,30 @@ def mined_rules(decided: DataFrame, support: float = SUPPORT, confidence: float
     )
 
 
-def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
+def telling_rules(rules: DataFrame) -> DataFrame:
+    """``rules`` without those that can never decide.
+
+    A rule fits only pages that it also fits with one part less.  If that is a
+    rule too and ranks as high, the longer one is never needed.
+    """
+    shorter = rules.select(F.col("rule_parts").alias("_shorter"), _rank().alias("_rank"))
+    fewer = rules.select("rule_parts", _rank().alias("rank"), F.explode("rule_parts").alias("part"))
+    fewer = fewer.withColumn("fewer", F.array_except("rule_parts", F.array("part")))
+    needless = fewer.join(shorter, (F.col("fewer") == F.col("_shorter")) & (F.col("_rank") >= F.col("rank"))).select("rule_parts").distinct()
+    return rules.join(needless, "rule_parts", "left_anti")
+
+
+def mined_verdicts(sets: DataFrame, rules: DataFrame) -> DataFrame:
+    """The verdict ``mined`` of the best rule that fits each row of ``sets`` (parts); rows without one are left out."""
+    listed = rules.select("*", F.explode("rule_parts").alias("part"))
+    common = listed.groupBy("part").agg(F.count(F.lit(1)).alias("rules"))
+    rarest = F.min_by("part", F.struct("rules", "part"))
+    index = listed.join(common, "part").groupBy("rule_parts", "mined_verdict", "confidence", "support").agg(rarest.alias("part"))
+    fits = sets.select("parts", F.explode("parts").alias("part")).join(index, "part").filter(F.size(F.array_except("rule_parts", "parts")) == 0)
+    return fits.groupBy("parts").agg(F.max(_rank())["mined_verdict"].alias("mined"))
+
+
+def judge(pages: DataFrame, list_of_rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """page_id, host, path, rule and verdict of each row of ``pages`` (page_id, url).
 
     ``rule`` is the listed rule that decides, else null.  Other pages take the
@@ -98,22 +125,12 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFra
     other columns are left out.  An empty table gives no rows.
     """
     split = pages.select("page_id", "url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
-    listed = F.create_map(*[F.lit(x) for rule in rules for x in rule])
-    judged = split.withColumn("rule", fitting_rule(rules)).withColumn("listed", listed[F.col("rule")])
+    listed = F.create_map(*[F.lit(x) for rule in list_of_rules for x in rule])
+    judged = split.withColumn("rule", fitting_rule(list_of_rules)).withColumn("listed", listed[F.col("rule")])
     judged = stored(judged.select("page_id", "host", "path", "rule", "listed", address_parts(F.col("url")).alias("parts")), "addresses")
     decided = judged.filter("listed is not null").select("parts", F.col("listed").alias("verdict"))
-    mined = stored(mined_rules(decided), "address-rules")
-    index = mined.select("*", F.size("rule_parts").alias("needed"), F.explode("rule_parts").alias("part"))
-    sets = judged.filter("listed is null").select("parts").distinct()
-    fits = (
-        sets.select("parts", F.explode("parts").alias("part"))
-        .join(index, "part")
-        .groupBy("parts", "rule_parts", "mined_verdict", "confidence", "support", "needed")
-        .count()
-        .filter("count = needed")
-    )
-    best = F.max_by("mined_verdict", F.struct("confidence", "support", "mined_verdict"))
-    verdicts = fits.groupBy("parts").agg(best.alias("mined"))
+    rules = stored(telling_rules(stored(mined_rules(decided), "address-rules")), "telling-rules")
+    verdicts = mined_verdicts(judged.filter("listed is null").select("parts").distinct(), rules)
     return judged.join(verdicts, "parts", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("listed", "mined", F.lit(ALLOW)).alias("verdict")
     )

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import re
+from collections import Counter
 
-from creditlake.llm.url_rules import RULES, judge
+import pytest
+from pyspark.sql import functions as F
+
+from creditlake.llm.url_rules import CONFIDENCE, RULES, SUPPORT, address_parts, host, judge, path
 
 ODD = [
     None, "", "example.net/en/", "http://", "HTTP://A.Example.NET/en/x", "http://net", "http://net/", "http://fishnet/",
@@ -42,3 +47,34 @@ def test_no_pages_and_no_decided_pages(spark):
     pages = spark.createDataFrame([(1, "http://a.example/x"), (2, None)], "page_id long, url string")
     assert {r.verdict for r in judge(pages).collect()} == {"allow"}
     assert judge(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_mined_verdicts_against_all_rules(spark, data_root, name):
+    pages = spark.read.parquet(f"{data_root}/{name}/pages.parquet")
+    split = pages.select("page_id", "url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
+    parts = {row.page_id: frozenset(row.parts) for row in split.select("page_id", address_parts(F.col("url")).alias("parts")).collect()}
+    rows = judge(pages).collect()
+    listed = dict(RULES)
+    counts = Counter()
+    decided = [(parts[row.page_id], listed[row.rule]) for row in rows if row.rule]
+    for found, verdict in decided:
+        for size in range(1, len(found) + 1):
+            for chosen in map(frozenset, itertools.combinations(found, size)):
+                counts[chosen] += 1
+                counts[chosen, verdict] += 1
+    rules = []
+    for key, n in counts.items():
+        if isinstance(key, tuple) and n >= SUPPORT * len(decided) and n >= CONFIDENCE * counts[key[0]]:
+            rules.append((n / counts[key[0]], n, key[1], key[0]))
+    rules.sort(key=lambda rule: rule[:3], reverse=True)
+    for row in rows:
+        expected = listed.get(row.rule) or next((verdict for *_, verdict, needed in rules if needed <= parts[row.page_id]), "allow")
+        assert row.verdict == expected, row
+
+
+def test_digits_are_shown_as_zero_however_far_on(spark):
+    url = "https://h1.example.com/2024/" + "x" * 200 + "77.html?p2=1"
+    row = spark.createDataFrame([(url,)], "url string").select("url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
+    found = row.select(address_parts(F.col("url")).alias("parts")).first().parts
+    assert {"host2:h0", "path0:0", "path1:" + "x" * 200 + "0", "query:p0"} <= set(found)
