@@ -12,10 +12,12 @@ the sentencepiece library, and a difference stops the job.
 
 from __future__ import annotations
 
-import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator, Sequence
+from heapq import heapify, heappop, heappush
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -49,14 +51,15 @@ class PieceEncoder:
 
     def merge(self, word: str) -> list[int]:
         """The ids of one word."""
-        costs = self.costs
+        cost_of = self.costs.get
         pieces: list[str] = list(word)
         count = len(pieces)
         after, before = list(range(1, count + 1)), list(range(-1, count - 1))
-        agenda = [(costs[pair], i, pair) for i in range(count - 1) if (pair := word[i : i + 2]) in costs]
-        heapq.heapify(agenda)
+        pairs = list(map(add, word, word[1:]))
+        agenda = [(cost, i, pair) for i, (cost, pair) in enumerate(zip(map(cost_of, pairs), pairs)) if cost is not None]
+        heapify(agenda)
         while agenda:
-            _, left, merged = heapq.heappop(agenda)
+            _, left, merged = heappop(agenda)
             right = after[left]
             if right == count or not pieces[left] or pieces[left] + pieces[right] != merged:
                 continue
@@ -64,31 +67,35 @@ class PieceEncoder:
             beyond = after[left] = after[right]
             if beyond < count:
                 before[beyond] = left
-                if (pair := merged + pieces[beyond]) in costs:
-                    heapq.heappush(agenda, (costs[pair], left, pair))
-            if (previous := before[left]) >= 0 and (pair := pieces[previous] + merged) in costs:
-                heapq.heappush(agenda, (costs[pair], previous, pair))
-        ids: list[int] = []
-        for piece in pieces:
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            elif piece:
-                ids += [self.bytes[byte] for byte in piece.encode()]
+                if (cost := cost_of(pair := merged + pieces[beyond])) is not None:
+                    heappush(agenda, (cost, left, pair))
+            if (previous := before[left]) >= 0 and (cost := cost_of(pair := pieces[previous] + merged)) is not None:
+                heappush(agenda, (cost, previous, pair))
+        ids = list(map(self.ids.get, filter(None, pieces)))
+        if None in ids:  # characters that the vocabulary lacks are written as bytes
+            listed = zip(ids, filter(None, pieces))
+            ids = [i for number, piece in listed for i in ([self.bytes[byte] for byte in piece.encode()] if number is None else [number])]
         return ids
 
+    def split(self, text: str) -> list[str]:
+        """The words of a text, each with the white space before it."""
+        if "  " in text or SPACE in text or text[0] == " ":
+            return _WORDS.findall(SPACE + text.replace(" ", SPACE))
+        return (SPACE + text.replace(" ", f" {SPACE}")).split(" ")
+
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text with an end id, 32-bit little-endian; a null text counts as empty."""
-        split = [_WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        new = list({word: None for words in split for word in words if word not in self.known})
-        if len(self.known) + len(new) > _KEPT:
+        split = [self.split(text) if text else [] for text in texts]
+        distinct = set().union(*split)
+        if len(self.known) + len(distinct) > _KEPT:
             self.known = {}
-            new = list({word: None for words in split for word in words})
+        new = list(distinct - self.known.keys())
         found = [self.merge(word) for word in new]
         # The library puts the white space before the first word itself.
         for word, ours, theirs in zip(new, found, self.library.encode([word[1:] or SPACE for word in new], num_threads=1)):
             if ours != theirs and word != SPACE:
                 raise ValueError(f"{word[:100]!r} has the ids {ours[:100]}, but {theirs[:100]} in the library")
-        self.known.update((word, np.array(ids, "<i4").tobytes()) for word, ids in zip(new, found))
+        self.known.update((word, array("i", ids).tobytes()) for word, ids in zip(new, found))
         known, end = self.known, self.end.to_bytes(4, "little")
         return [b"".join([known[word] for word in words]) + end for words in split]
 
