@@ -168,7 +168,10 @@ def phrase_counts(chunks: DataFrame, least: int = LEAST, longest: int = LONGEST,
             raise ValueError(f"{shards} shards need more than {_NEVER} steps; use fewer")
         counted = chunks.filter(F.col("shard") == step % shards).mapInArrow(scan(step, zlib.compress(found_in, 1)), _COUNTS)
         counted = counted if running is None else counted.unionByName(running)
-        totals = stored(counted.groupBy("lang", "size", "phrase", "start").agg(F.sum("n").alias("n")), "phrases")
+        # Every step writes all phrases that are in their cycle, so they are packed tightly.
+        folder = new_folder(chunks.sparkSession, "phrases")
+        counted.groupBy("lang", "size", "phrase", "start").agg(F.sum("n").alias("n")).write.option("compression", "zstd").parquet(folder)
+        totals = chunks.sparkSession.read.schema(_COUNTS).parquet(folder)
         # No more rows than the table has places.
         frequent = totals.filter((F.col("n") >= least) & (F.col("size") < longest)).select("lang", "phrase")
         reached = frequent.mapInArrow(places, "place long").distinct().toArrow().column("place").to_numpy()
@@ -205,7 +208,7 @@ def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, li
     """
     folder = new_folder(docs.sparkSession, "phrase-chunks")
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    texts.mapInArrow(_numbered(shards, _CHUNK), _CHUNKS).write.partitionBy("shard").parquet(folder)
+    texts.mapInArrow(_numbered(shards, _CHUNK), _CHUNKS).write.option("compression", "zstd").partitionBy("shard").parquet(folder)
     chunks = docs.sparkSession.read.schema(_CHUNKS).parquet(folder)
     totals = chunks.groupBy("lang").agg(F.sum("total").alias("total"))
     frequent = stored(phrase_counts(chunks, least, longest, shards), "frequent-phrases")
