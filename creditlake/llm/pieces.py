@@ -30,6 +30,9 @@ from creditlake.llm.tables import read_table
 
 SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# Words of up to this many characters need no heap.
+_SHORT = 64
+_NEVER = float("inf")
 # A worker keeps the ids of at most about this many words.
 _KEPT = 500_000
 
@@ -51,12 +54,35 @@ class PieceEncoder:
 
     def merge(self, word: str) -> list[int]:
         """The ids of one word."""
+        pieces = self._merge_short(word) if len(word) <= _SHORT else self._merge_long(word)
+        ids = list(map(self.ids.get, pieces))
+        if None in ids:  # characters that the vocabulary lacks are written as bytes
+            listed = zip(ids, pieces)
+            ids = [i for number, piece in listed for i in ([self.bytes[byte] for byte in piece.encode()] if number is None else [number])]
+        return ids
+
+    def _merge_short(self, word: str) -> list[str]:
+        """Pieces of a word so short that a plain list of costs, by place, is the fastest agenda."""
         cost_of = self.costs.get
-        pieces: list[str] = list(word)
+        pieces = list(word)
+        agenda = [cost_of(pair, _NEVER) for pair in map(add, word, word[1:])]
+        while agenda and (cost := min(agenda)) < _NEVER:
+            left = agenda.index(cost)
+            merged = pieces[left] = pieces[left] + pieces.pop(left + 1)
+            del agenda[left]
+            if left < len(agenda):
+                agenda[left] = cost_of(merged + pieces[left + 1], _NEVER)
+            if left:
+                agenda[left - 1] = cost_of(pieces[left - 1] + merged, _NEVER)
+        return pieces
+
+    def _merge_long(self, word: str) -> list[str]:
+        """Pieces of a word of any length, with a heap as the agenda."""
+        costs = self.costs
+        pieces = list(word)
         count = len(pieces)
         after, before = list(range(1, count + 1)), list(range(-1, count - 1))
-        pairs = list(map(add, word, word[1:]))
-        agenda = [(cost, i, pair) for i, (cost, pair) in enumerate(zip(map(cost_of, pairs), pairs)) if cost is not None]
+        agenda = [(costs[pair], i, pair) for i, pair in enumerate(map(add, word, word[1:])) if pair in costs]
         heapify(agenda)
         while agenda:
             _, left, merged = heappop(agenda)
@@ -67,15 +93,11 @@ class PieceEncoder:
             beyond = after[left] = after[right]
             if beyond < count:
                 before[beyond] = left
-                if (cost := cost_of(pair := merged + pieces[beyond])) is not None:
-                    heappush(agenda, (cost, left, pair))
-            if (previous := before[left]) >= 0 and (cost := cost_of(pair := pieces[previous] + merged)) is not None:
-                heappush(agenda, (cost, previous, pair))
-        ids = list(map(self.ids.get, filter(None, pieces)))
-        if None in ids:  # characters that the vocabulary lacks are written as bytes
-            listed = zip(ids, filter(None, pieces))
-            ids = [i for number, piece in listed for i in ([self.bytes[byte] for byte in piece.encode()] if number is None else [number])]
-        return ids
+                if (pair := merged + pieces[beyond]) in costs:
+                    heappush(agenda, (costs[pair], left, pair))
+            if (previous := before[left]) >= 0 and (pair := pieces[previous] + merged) in costs:
+                heappush(agenda, (costs[pair], previous, pair))
+        return list(filter(None, pieces))
 
     def split(self, text: str) -> list[str]:
         """The words of a text, each with the white space before it."""

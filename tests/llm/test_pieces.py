@@ -52,6 +52,13 @@ def test_a_very_long_word_takes_seconds(library):
     assert time.perf_counter() - start < 30 and library.decode(ids) == word
 
 
+def test_both_agendas_agree():
+    encoder, rng = pieces.PieceEncoder(pieces.model_bytes(None)), random.Random(3)
+    for length in [1, 2, *range(60, 70), 500]:
+        word = "".join(rng.choices("▁aeionrstéß日", k=length))
+        assert encoder._merge_short(word) == encoder._merge_long(word)
+
+
 def test_a_difference_from_the_library_stops_the_job(monkeypatch):
     encoder = pieces.PieceEncoder(pieces.model_bytes(None))
     monkeypatch.setattr(encoder, "merge", lambda word: [0])
