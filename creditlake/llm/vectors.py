@@ -112,8 +112,10 @@ def count_links(grouped: DataFrame, least: float) -> DataFrame:
         return pd.DataFrame({"id": block["id"].to_numpy(), "n_near": near})
 
     low, high = F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
-    blocks = dealt.select("component", low, high, "own", "id", "embedding", "copies").groupBy("component", "low", "high")
-    counted = blocks.applyInPandas(count, f"id {dict(grouped.dtypes)['id']}, n_near long")
+    keys = ["component", "low", "high"]
+    # Dealt by component alone, as they are by now, all slices of a group would go to one task.
+    blocks = dealt.select("component", low, high, "own", "id", "embedding", "copies").repartition(*keys)
+    counted = blocks.groupBy(*keys).applyInPandas(count, f"id {dict(grouped.dtypes)['id']}, n_near long")
     return counted.groupBy("id").agg(F.sum("n_near").alias("n_near"))
 
 
