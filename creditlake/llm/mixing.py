@@ -56,11 +56,17 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, most: int
     return levels.select("source", "source_size", F.least("cap", F.coalesce(final * F.col("weight"), "cap")).alias("target"))
 
 
-def copies(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add ``copies``, how often each document is taken, to ``sizes`` (source, size, hash).
+def spread(doc_id: str) -> Column:
+    """The hash of a document's id that its source's threshold is held against."""
+    return F.shiftrightunsigned(F.xxhash64(doc_id), 64 - _PASSES * _BITS)
 
-    A source's documents are all taken as often as its target allows; the rest
-    of the target goes to documents whose hash lies below a threshold.
+
+def thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """How often each source's documents are taken, from ``sizes`` (source, size, hash).
+
+    All are taken as often as the target allows (``_whole``); the rest of the
+    target goes to documents whose hash lies below ``_threshold``.  One row for
+    each source (``_source``).
     """
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     budgets = targets.select(
@@ -96,11 +102,23 @@ def copies(sizes: DataFrame, targets: DataFrame) -> DataFrame:
             ),
             "mix-budgets",
         )
+    return budgets
+
+
+def copies(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Add ``copies``, how often each document is taken, to ``sizes`` (source, hash), given :func:`thresholds`."""
     extra = (F.col("hash") < F.col("_threshold")).cast("int")
-    taken = sizes.join(budgets, same, "left")
+    taken = sizes.join(budgets, F.col("source").eqNullSafe(F.col("_source")), "left")
     return taken.withColumn("copies", F.coalesce(F.col("_whole") + extra, F.lit(0))).drop(*budgets.columns)
 
 
+def measured(docs: DataFrame, weights: Sequence[int]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The size and hash of each document, and the targets and thresholds of the sources."""
+    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), spread("doc_id").alias("hash")), "mix-sizes")
+    targets = stored(source_targets(sizes, weights), "mix-targets")
+    return sizes, targets, thresholds(sizes, targets)
+
+
 def mixture(docs: DataFrame, weights: Sequence[int] = WEIGHTS) -> DataFrame:
     """How much of each document the mixture takes.
 
@@ -109,24 +127,23 @@ def mixture(docs: DataFrame, weights: Sequence[int] = WEIGHTS) -> DataFrame:
     size 0; rows without a source form a source of their own; repeated doc_ids
     are taken equally often.  An empty table gives no rows.
     """
-    spread = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _PASSES * _BITS)
-    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), spread.alias("hash")), "mix-sizes")
-    targets = stored(source_targets(sizes, weights), "mix-targets")
+    sizes, targets, budgets = measured(docs, weights)
     wanted = targets.withColumnRenamed("source", "_source")
-    chosen = copies(sizes, targets).join(wanted, F.col("source").eqNullSafe(F.col("_source")))
+    chosen = copies(sizes, budgets).join(wanted, F.col("source").eqNullSafe(F.col("_source")))
     return chosen.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
 def mix(docs: DataFrame, weights: Sequence[int] = WEIGHTS) -> DataFrame:
     """The rows of ``docs`` as often as the mixture takes them, with their columns.
 
-    Rows that share a doc_id are each taken as often as that id.
+    Each row is held against the threshold of its source where it is, so texts
+    are neither moved nor sorted.  Rows that share a doc_id and a source are each
+    taken equally often.
     """
-    chosen = mixture(docs, weights).filter("copies > 0")
-    often = chosen.select(F.col("doc_id").alias("_mixed_id"), F.col("copies").alias("_mixed_copies")).distinct()
-    taken = docs.join(often, F.col("doc_id").eqNullSafe(F.col("_mixed_id")))
-    turns = taken.withColumn("_mixed_turn", F.explode(F.sequence(F.lit(1), "_mixed_copies")))
-    return turns.select(*(F.col(f"`{name}`") for name in docs.columns))
+    _, _, budgets = measured(docs, weights)
+    renamed = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"), "source", spread("doc_id").alias("hash"))
+    turns = copies(renamed, budgets).filter("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies")))
+    return turns.select(*(F.col("row").getField(name).alias(name) for name in docs.columns))
 
 
 def mixture_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,3 +62,12 @@ def test_mix_repeats_rows_and_keeps_columns(spark, docs):
     counts = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
     assert counts == {k: n for k, n in often.items() if n}
     assert mixing.mixture(docs.limit(0)).count() == 0
+
+
+def test_mixing_moves_no_texts(spark, tmp_path):
+    rows = [(i, "some words here", "a" if i % 3 else None, 1) for i in range(30)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, copies int").write.parquet(str(tmp_path / "docs"))
+    mixed = mixing.mix(spark.read.parquet(str(tmp_path / "docs")))
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+    assert mixed.columns == ["doc_id", "text", "source", "copies"] and mixed.count() > 0
