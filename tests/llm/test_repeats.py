@@ -47,6 +47,18 @@ def test_against_every_string(spark, monkeypatch, length, letters):
     assert Counter((*r[:4], bytes(r[4])) for r in found) == Counter(wanted)
 
 
+def test_passages_of_51_to_80_words(spark):
+    rng = random.Random(8)
+    words = lambda n: " ".join("".join(rng.choices("abcdefghij", k=rng.randrange(2, 9))) for _ in range(n))
+    passages = [words(n) for n in range(51, 81)]
+    texts = [f"{words(20)} {passage} {words(20)}" for passage in passages for _ in range(3)]
+    found = repeats.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    rows = [tuple(row)[1:] for row in found.orderBy("doc_id").collect()]
+    assert rows == plain(texts, repeats.LENGTH)
+    # Passages are found by their bytes: shorter ones stay, whatever their number of words.
+    assert [row[1] > 0 for row in rows[::3]] == [len(passage) + 2 >= repeats.LENGTH for passage in passages]
+
+
 def test_one_text_and_no_texts(spark):
     docs = spark.createDataFrame([(None, "x" * 401)], "doc_id int, text string")
     assert tuple(repeats.without_repeats(docs).first()) == (None, 401, 401, 1, b"")
