@@ -7,7 +7,8 @@ itself and its two neighbours, so three leaves and their ancestors are
 updated, in logarithmic time, until the root shows that nothing can merge.
 
 Words are encoded together: words of similar length share one array with a
-tree per row, so each step merges one pair in every unfinished word.  Spark
+tree per row, so each step merges one pair in every unfinished word.  Words
+with few others of their length, as very long ones are, get a tree each.  Spark
 deals out the documents; a task encodes each word it has not seen before.
 """
 
@@ -29,6 +30,8 @@ from creditlake.llm.tables import read_table, vocabulary_text
 from creditlake.llm.words import WordStore
 
 _NONE = np.iinfo(np.int64).max
+# Fewer words of similar length than this are merged one by one.
+_TOGETHER = 16
 
 
 def byte_letters() -> list[str]:
@@ -66,6 +69,7 @@ class Vocabulary:
         self.merged = np.array([ids[a + b] for a, b in pairs], dtype=np.int64)
         self.rank_order = np.argsort(keys)
         self.keys = keys[self.rank_order]
+        self.rank_of = dict(zip(keys.tolist(), range(len(keys))))
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair, or the largest integer where none exists."""
@@ -80,6 +84,10 @@ class Vocabulary:
         widths = 1 << np.ceil(np.log2(np.maximum(lengths, 2))).astype(int)
         for width in np.unique(widths):
             members = np.flatnonzero(widths == width)
+            if len(members) < _TOGETHER:
+                for i in members.tolist():
+                    out[i] = self._merge_one(pieces[i], int(width))
+                continue
             step = max(1, (1 << 20) // int(width))
             for start in range(0, len(members), step):
                 chosen = members[start : start + step]
@@ -91,6 +99,44 @@ class Vocabulary:
                     out[i] = ids[begin:end]
         return out
 
+    def _merge_one(self, piece: bytes, width: int) -> bytes:
+        """Ids of one piece, which is at most ``width`` bytes long."""
+        letters = np.frombuffer(piece, np.uint8)
+        first = np.r_[self.inner[letters[:-1]], self.final[letters[-1]]]
+        ranks = self.ranks(first[:-1], first[1:])
+        leaves = np.full(width, _NONE)
+        leaves[: len(ranks)] = np.where(ranks == _NONE, _NONE, ranks * width + np.arange(len(ranks)))
+        levels = [leaves]
+        while len(levels[0]) > 1:
+            levels.insert(0, np.minimum(levels[0][::2], levels[0][1::2]))
+        tree = np.concatenate([[_NONE], *levels]).tolist()
+        # A last symbol, too small to form a pair with any other, ends the piece.
+        symbols = [*first.tolist(), -self.base * self.base]
+        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+
+        def set_leaf(place: int, value: int) -> None:
+            node = place + width
+            tree[node] = value
+            while node > 1:
+                value = min(value, tree[node ^ 1])
+                node >>= 1
+                if tree[node] == value:
+                    break
+                tree[node] = value
+
+        while tree[1] != _NONE:
+            rank, left = divmod(tree[1], width)
+            right = after[left]
+            symbols[left], symbols[right] = int(self.merged[rank]), -1
+            after[left] = after[right]
+            before[after[left]] = left
+            set_leaf(right, _NONE)
+            for place in (left, before[left]):
+                if place >= 0:
+                    rank = self.rank_of.get(symbols[place] * self.base + symbols[after[place]])
+                    set_leaf(place, _NONE if rank is None else rank * width + place)
+        return np.array([symbol for symbol in symbols if symbol >= 0], "<u4").tobytes()
+
     def _merge_all(self, pieces: list[bytes], lengths: np.ndarray, width: int) -> np.ndarray:
         """Symbols of each piece after all merges; merged-away places hold -1."""
         count = len(pieces)

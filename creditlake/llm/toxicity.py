@@ -23,12 +23,10 @@ from creditlake.llm.tables import read_table, stored
 # The model learns from at most this many labelled documents of each class, chosen by a hash.
 TRAINING_ROWS = 10_000
 # A term occurs in this share of the abusive training documents, and so rarely in others.
-LEAST_SHARE, MOST_CLEAN_SHARE, MOST_TERMS = 0.01, 0.05, 500
+LEAST_SHARE, MOST_CLEAN_SHARE = 0.01, 0.05
 # It occurs there this many standard deviations more often than chance would have it.
 LEAST_DEVIATIONS = 5
-# Terms are whole words, or the first letters that many inflected or compound forms share.
-STEM_LETTERS, STEM = (4, 5, 6), "*"
-# Shorter terms, and all stems, are only found as they are written.
+# Shorter terms are only found as they are written.
 LEAST_LETTERS_FOR_EDITS = 5
 # A word one edit from a term is a word of its own, not a misspelling, if this many clean training
 # documents have it and it is not as rare there as a term has to be.
@@ -45,7 +43,7 @@ _EDGES = "".join(chr(i) for i in range(33, 127) if not chr(i).isalnum()) + _MARK
 
 
 class TermAutomaton:
-    """Finds the terms within one edit of a word, and the stems that it begins with.
+    """Finds the terms within one edit of a word.
 
     A state is the set of trie nodes that the letters read so far can lead to,
     with the edits spent.  States and the steps between them are made when
@@ -55,24 +53,19 @@ class TermAutomaton:
     def __init__(self, terms: Iterable[str]):
         self.children: list[dict[str, int]] = [{}]
         self.length: list[int] = [0]
-        self.stems: set[int] = set()
         for term in terms:
             node = 0
-            for letter in term.removesuffix(STEM):
+            for letter in term:
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
                     self.length.append(0)
                 node = self.children[node][letter]
-            if term.endswith(STEM):
-                self.stems.add(node)
-            else:
-                self.length[node] = len(term)
+            self.length[node] = len(term)
         self.states: dict[frozenset, int] = {}
         self.content: list[frozenset] = []
         self.steps: list[dict[str, int]] = []
         self.edits: list[int | None] = []
-        self.begins: list[bool] = []
         self.start = self._state({0: 0})
 
     def _state(self, nodes: dict[int, int]) -> int:
@@ -87,7 +80,6 @@ class TermAutomaton:
             self.steps.append({})
             allowed = [spent for node, spent in nodes.items() if self.length[node] >= (LEAST_LETTERS_FOR_EDITS if spent else 1)]
             self.edits.append(min(allowed, default=None))
-            self.begins.append(any(node in self.stems for node, spent in nodes.items() if spent == 0))
         return self.states[key]
 
     def _step(self, state: int, letter: str) -> int:
@@ -112,8 +104,6 @@ class TermAutomaton:
         for letter in word:
             following = steps[state].get(letter)
             state = self._step(state, letter) if following is None else following
-            if self.begins[state]:
-                return 0
             if not self.content[state]:
                 return None
         return self.edits[state]
@@ -232,8 +222,7 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Dete
     hashes = F.transform("words", lambda word: F.xxhash64(word))
     single = listed.withColumn("sketch", F.slice(F.array_sort(hashes), 1, 3)).dropDuplicates(["toxic", "sketch"])
     single = stored(single.select("toxic", "words", "tokens"), "labelled-words")
-    stems = [F.transform(F.filter("words", lambda w, n=n: F.length(w) > n), lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit(STEM))) for n in STEM_LETTERS]
-    words = single.select("toxic", F.explode(F.array_distinct(F.concat("words", *stems))).alias("word"))
+    words = single.select("toxic", F.explode("words").alias("word"))
     totals = single.agg(F.sum("toxic"), F.count(F.lit(1))).first()
     toxic, clean = totals[0] or 0, totals[1] - (totals[0] or 0)
     counts = words.filter(F.length("word") >= 3).groupBy("word").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all"))
@@ -241,7 +230,8 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Dete
     chance = F.col("all") * (toxic / max(toxic + clean, 1))
     telling = (F.col("bad") - chance) >= LEAST_DEVIATIONS * F.sqrt(chance)
     terms = counts.filter((share >= LEAST_SHARE) & (F.col("bad") >= 2) & (other <= MOST_CLEAN_SHARE * share) & telling)
-    detector = Detector([row.word for row in terms.orderBy(F.desc("bad"), "word").limit(MOST_TERMS).collect()])
+    # Each is in a hundredth of the abusive texts, so their number is at most a hundred times the words of a text.
+    detector = Detector([row.word for row in terms.orderBy("word").collect()])
     detector.ordinary = ordinary_words(detector, single, toxic, clean)
 
     @F.pandas_udf("array<double>")

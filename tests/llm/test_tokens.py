@@ -45,6 +45,15 @@ def test_encoding_equals_the_library(spark, library, texts):
         assert rows[i].decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest(), text
 
 
+def test_very_long_words_equal_the_library(library):
+    rng = random.Random(2)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = bpe.Encoder(file.read())
+    for text in ("".join(rng.choices("etaoinshrdlu", k=200_000)), "a" * 65_537, "!" * 4097, "é" * 3001 + "x"):
+        ids = np.frombuffer(encoder.encode([text])[0], "<u4").tolist()
+        assert ids == library.encode(text, add_special_tokens=False).ids
+
+
 def test_encode_keeps_other_columns_and_replaces_clashing_ones(spark):
     docs = spark.createDataFrame([(1, "a b", "x", 7)], "doc_id long, text string, `odd name` string, ids int")
     encoded = bpe.encode(docs)

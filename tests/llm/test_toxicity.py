@@ -30,11 +30,6 @@ def test_automaton_against_edit_distance():
         assert automaton.match(word) == min(edits, default=None), word
 
 
-def test_stems_match_every_ending():
-    automaton = toxicity.TermAutomaton(["abcd*", "abxyz"])
-    assert [automaton.match(w) for w in ("abcd", "abcdefgh", "abc", "xbcdef", "abxy", "abxyz")] == [0, 0, None, None, 1, 0]
-
-
 def test_quotation_is_told_from_abuse():
     detector = toxicity.Detector(["blockhead"], [0.0] * 5)  # a harmless stand-in for an insult
     exact, misspelt, quoted, _ = detector.features("you blockhead , you blokhead!")
@@ -88,6 +83,16 @@ def test_misspelt_insults_are_caught_and_ordinary_words_are_not(spark):
     assert detector.score(" ".join(fillers[:15] + ["litwit"] * 5)) < 0.5
 
 
+def test_every_telling_term_is_kept(spark):
+    """Terms are chosen by how telling they are, however many there are."""
+    rng = random.Random(4)
+    insults = ["".join(rng.choices("bcdfghjkl", k=9)) for _ in range(700)]
+    rows = [(i, " ".join(rng.sample(insults, 200)) if i < 100 else "plain words " + "".join(rng.choices("aeiou", k=9)), int(i < 100)) for i in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    detector = toxicity.learn(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert set(insults) <= set(detector.terms)
+
+
 def test_no_labels_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "a b", 0, 5), (2, None, 1, 6)], "doc_id long, text string, toxic int, _id int")
     labels = spark.createDataFrame([(None, 1), (1, None)], "doc_id long, toxic int")
