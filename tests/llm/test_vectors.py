@@ -41,3 +41,42 @@ def test_links_against_all_pairs(spark, monkeypatch, slice_size):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
     assert [found[n + k].n_links for k in range(6)] == [0, 0, 0, 0, 1, 1]
     assert near_identical(vectors.limit(0)).count() == 0
+
+
+def test_passes_find_close_pairs_of_a_large_clustered_label():
+    """Pairs just above the limit, among vectors that all lie close together."""
+    rng = np.random.default_rng(1)
+    count, pairs = 20_000, 2_000
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    vectors = unit(0.84 * unit(rng.standard_normal((1, 64))) + 0.55 * unit(rng.standard_normal((count, 64))))
+    first = vectors[:pairs]
+    other = rng.standard_normal((pairs, 64))
+    other = unit(other - (other * first).sum(axis=1, keepdims=True) * first)
+    cosine = rng.uniform(0.93, 0.96, (pairs, 1))
+    vectors[pairs : 2 * pairs] = cosine * first + np.sqrt(1 - cosine**2) * other
+    found = np.zeros(pairs, bool)
+    for turn in range(int(module.passes_for(np.array([count]))[0])):
+        place = np.argsort(np.argsort(module.sort_keys(vectors, turn)))
+        found |= abs(place[:pairs] - place[pairs : 2 * pairs]) <= module.WINDOW
+    assert found.mean() >= 0.98
+
+
+def test_short_forms_lose_no_close_pair():
+    rng = np.random.default_rng(2)
+    unit = rng.standard_normal((12, 48))[rng.integers(0, 12, 300)] + 0.27 * rng.standard_normal((300, 48))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    left, right, certain = module.close_pairs(*module.short_forms(unit), 0.93, 300)
+    cosine = unit @ unit.T
+    kept = (certain == 1) | (cosine[left, right] >= 0.93)
+    true = np.argwhere(np.triu(cosine >= 0.93, 1))
+
+    def groups(a, b):
+        root = np.arange(300)
+        low, high = module.spanning_links(300, a, b)
+        root[high] = low
+        return root.tolist()
+
+    assert len(true) > 300 and groups(left[kept], right[kept]) == groups(true[:, 0], true[:, 1])
