@@ -4,8 +4,9 @@ A fingerprint has 64 bits; texts that share most of their shingles share most
 bits.  To find all pairs within a few bits, fingerprints are first dealt out
 by their distance from vantage points on a part of the bits: if two differ in
 at most three bits, then in one of four parts they don't differ at all, so
-they are at distance zero from the same vantage point there.  A shard of such
-fingerprints is then searched with a vantage-point tree.  It splits the shard
+they are at distance zero from the same vantage point there.  Large shards are
+dealt out once more in the same way, by other parts of the bits, so that no task
+gets them whole.  A shard is then searched with a vantage-point tree.  It splits the shard
 by distance from one of its members; by the triangle inequality, partners lie
 on the same side or within three bits of the border, so fingerprints near the
 border go to both sides.  Every shard reports links that connect its groups,
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +32,8 @@ MOST_BITS = 3
 SEED = 42
 # A shard of at most this many fingerprints is compared directly.
 _LEAF = 256
+# A shard of more than this many is dealt out again.
+_LARGE = 1 << 16
 
 
 def fingerprint(text: str | None, length: int = SHINGLE_WORDS) -> int:
@@ -95,16 +98,19 @@ def fingerprint_links(found: DataFrame, bits: int = MOST_BITS) -> DataFrame:
     """
     parts = bits + 1
     width = -(-64 // parts)
-    points = F.array(
-        *(
-            F.struct(
-                F.lit(part).alias("part"),
-                F.shiftrightunsigned("fingerprint", part * width).bitwiseAND((1 << min(width, 64 - part * width)) - 1).alias("point"),
-            )
-            for part in range(parts)
-        )
-    )
-    dealt = found.select("fingerprint", F.explode(points).alias("shard")).select("fingerprint", "shard.*")
+
+    def points(masks: list[int], *within: str) -> Column:
+        """One shard for each mask: what a fingerprint has there, hashed.  A collision only costs comparisons."""
+        signed = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
+        return F.explode(F.array(*(F.xxhash64(*within, F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(mask))) for i, mask in enumerate(signed))))
+
+    # Neighbouring bits first, then every so many-th bit, which cuts across them.
+    runs = [sum(1 << bit for bit in range(part * width, min(64, part * width + width))) for part in range(parts)]
+    combs = [sum(1 << bit for bit in range(part, 64, parts)) for part in range(parts)]
+    first = found.select("fingerprint", points(runs).alias("shard"))
+    large = first.groupBy("shard").count().filter(F.col("count") > _LARGE).select("shard")
+    again = first.join(large, "shard", "left_semi").select("fingerprint", points(combs, "shard").alias("shard"))
+    dealt = first.join(large, "shard", "left_anti").select("fingerprint", "shard").unionByName(again)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dealt_here = list(batches)
@@ -112,7 +118,7 @@ def fingerprint_links(found: DataFrame, bits: int = MOST_BITS) -> DataFrame:
             return
         table = pa.Table.from_batches(dealt_here)
         values = table["fingerprint"].to_numpy().view("<u8")
-        keys = table["part"].to_numpy().astype(np.int64) << 58 | table["point"].to_numpy()
+        keys = table["shard"].to_numpy()
         order = np.argsort(keys, kind="stable")
         values, keys = values[order], keys[order]
         left, right = [], []
@@ -133,7 +139,7 @@ def fingerprint_links(found: DataFrame, bits: int = MOST_BITS) -> DataFrame:
         ends_of = [pa.array(values[side].view("<i8")) for side in (left, right)]
         yield pa.RecordBatch.from_arrays(ends_of, names=["left", "right"])
 
-    return dealt.repartition("part", "point").mapInArrow(search, "left long, right long")
+    return dealt.repartition("shard").mapInArrow(search, "left long, right long")
 
 
 def _groups(docs: DataFrame, length: int, bits: int) -> tuple[DataFrame, DataFrame]:

@@ -66,6 +66,23 @@ def test_groups_against_all_pairs(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("large, bits", [(1 << 16, 3), (20, 3), (20, 0), (5, 6)])
+def test_links_connect_all_close_fingerprints(spark, monkeypatch, large, bits):
+    """Also where many fingerprints share a part of their bits and are dealt out again."""
+    monkeypatch.setattr(simhash, "_LARGE", large)
+    rng = random.Random(6)
+    values = {rng.getrandbits(48) << 16 | 0xABCD for _ in range(150)} | {rng.getrandbits(64) for _ in range(50)}
+    for value in list(values):
+        for bit in rng.sample(range(64), rng.randrange(8)):
+            value ^= 1 << bit
+            values.add(value)
+    signed = [(v - 2**64 if v >> 63 else v,) for v in values]
+    found = simhash.fingerprint_links(spark.createDataFrame(signed, "fingerprint long"), bits).collect()
+    links = [(r.left % 2**64, r.right % 2**64) for r in found]
+    wanted = [(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= bits]
+    assert plain_components(values, links) == plain_components(values, wanted)
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     rows = [(1, "a b c d"), (1, "a b c d"), (1, "quite another text"), (2, "A b c d"), (None, "a b c D"), (None, "no id here"), (None, "no id here"), (3, None), (4, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "9 as version", "8 as first")
