@@ -35,6 +35,17 @@ def test_dedup_keeps_the_first_row_per_key(spark, seed):
     assert got == sorted(first.values())
 
 
+def test_dedup_drops_repeats_of_frequent_keys_before_the_shuffle(spark):
+    rows = generated_rows(6)
+    df = spark.createDataFrame(rows, "pos long, key string, month string, value string").repartition(7)
+    first = {}
+    for row in sorted(rows):
+        first.setdefault((row[1], row[2]), row)
+    for frequent in (1, 20, 1000):
+        got = dedup_keep_first(df, ["key", "month"], F.col("pos"), together=["key"], partitions=3, frequent=frequent)
+        assert sorted(tuple(r) for r in got.collect()) == sorted(first.values())
+
+
 @pytest.mark.parametrize("seed", [4, 5])
 def test_group_fill_takes_the_first_known_value_of_the_key(spark, seed):
     rows = generated_rows(seed)

@@ -2,8 +2,8 @@
 
 * Deduplication shuffles only (key, position) by key, after combining in
   each map task, so a customer holding a large share of the rows sends at
-  most one small row per key and map task; wide rows move by their unique
-  position, never by customer, until the per-customer fills.
+  most one small row per key and map task; wide rows move once, by customer,
+  after the repeats of such customers are gone.
 * The fact adds no shuffle to silver: its keys are computed, not looked up.
 * No plan evaluates Python row by row.
 * Scans read only the columns a query needs.
@@ -38,6 +38,18 @@ def test_deduplication_combines_before_shuffling_and_joins_on_position(spark, sm
     assert not any("SortAggregate" in line for line in lines)
 
 
+def test_whole_rows_are_shuffled_once_however_large_the_input(spark, small_dir):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for tables too large to broadcast
+    try:
+        silver = silver_from_folder(spark, small_dir)
+        assert "SortMergeJoin" not in plan_text(silver)
+        assert len(exchanges(silver)) == 2  # the keys and the rows
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_fact_adds_no_shuffle(spark, small_dir):
     silver = silver_from_folder(spark, small_dir)
     assert len(exchanges(fact_credit_history(silver))) == len(exchanges(silver))
