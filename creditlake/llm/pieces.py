@@ -5,8 +5,9 @@ place, holds every pair of neighbours that the vocabulary knows as one piece.
 The best pair is merged, and the pairs it makes with its new neighbours join
 the agenda; pairs whose parts have since changed are passed over.
 
-No piece goes on beyond the white space before a word, so words are encoded one
-by one and kept.  The words that are new in an Arrow batch are also encoded by
+No piece goes on beyond the white space before a word, so each word is encoded
+once and kept.  New words of equal length share one array with a row for each, so a
+step merges the best pair of every unfinished word.  The words that are new in an Arrow batch are also encoded by
 the sentencepiece library, and a difference stops the job.
 """
 
@@ -32,6 +33,8 @@ SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Words of up to this many characters need no heap.
 _SHORT = 64
+# Fewer words of one length than this are merged one by one.
+_TOGETHER = 16
 _NEVER = float("inf")
 # A worker keeps the ids of at most about this many words.
 _KEPT = 500_000
@@ -51,6 +54,30 @@ class PieceEncoder:
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids) or not all(map(self.library.is_byte, self.bytes)):
             raise ValueError("this vocabulary has pieces across words, or none for single bytes")
         self.known: dict[str, bytes] = {}
+        self._number()
+
+    def _number(self) -> None:
+        """Number the pieces by cost, so that the smallest number in an array of pairs is the next merge."""
+        count = self.library.piece_size()
+        cost = np.full(count, _NEVER)
+        cost[list(self.ids.values())] = [self.costs[piece] for piece in self.ids]
+        self.by_cost = np.argsort(cost).astype("<i4")
+        number = np.argsort(self.by_cost).tolist()
+        parts = [(self.ids.get(piece[:i]), self.ids.get(piece[i:]), made) for piece, made in self.ids.items() for i in range(1, len(piece))]
+        pairs = sorted((number[a] * count + number[b], number[made]) for a, b, made in parts if a is not None and b is not None)
+        # The last entry stands for pairs that make no piece.
+        self.pairs = np.array([*(pair for pair, _ in pairs), count**2])
+        self.made = np.array([*(made for _, made in pairs), count], np.int32)
+        self.letters = np.full(0x110000, -1, np.int32)
+        self.letters[:128] = [number[i] for i in self.bytes[:128]]  # unless they have a piece
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self.letters[ord(piece)] = number[i]
+        # This needs a piece for every character that is part of others, and different costs for all
+        # merges but those of white space alone, which may share one.
+        merges = [cost for piece, cost in self.costs.items() if len(piece) > 1 and piece.strip(SPACE)]
+        usable = len(set(merges)) == len(merges) and set().union(*self.ids) <= self.ids.keys()
+        self.fewest = _TOGETHER if usable else _NEVER
 
     def merge(self, word: str) -> list[int]:
         """The ids of one word."""
@@ -61,6 +88,65 @@ class PieceEncoder:
             ids = [i for number, piece in listed for i in ([self.bytes[byte] for byte in piece.encode()] if number is None else [number])]
         return ids
 
+    def merge_all(self, words: Sequence[str]) -> list[bytes]:
+        """The ids of each word, 32-bit little-endian."""
+        out = [b""] * len(words)
+        lengths = np.array([len(word) for word in words])
+        alone = []
+        for length in np.unique(lengths).tolist():
+            members = np.flatnonzero(lengths == length)
+            if not 1 < length <= _SHORT or len(members) < self.fewest:
+                alone += members.tolist()
+                continue
+            text = "".join([words[i] for i in members.tolist()])
+            symbols = self.letters[np.frombuffer(text.encode("utf-32-le"), "<u4")].reshape(-1, length)
+            spelt = (symbols >= 0).all(axis=1) & (symbols[:, 1] != self.letters[ord(SPACE)])
+            alone += members[~spelt].tolist()
+            merged = self._merge_rows(symbols[spelt])
+            used = merged >= 0
+            ids, ends = merged[used].tobytes(), (4 * np.cumsum(used.sum(axis=1))).tolist()
+            for i, start, end in zip(members[spelt].tolist(), [0, *ends], ends):
+                out[i] = ids[start:end]
+        for i in alone:
+            out[i] = array("i", self.merge(words[i])).tobytes()
+        return out
+
+    def _pieces_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The number of the piece that each pair makes, larger than all others if it makes none."""
+        wanted = left * np.int64(len(self.by_cost)) + right
+        at = np.searchsorted(self.pairs[:-1], wanted)
+        return np.where(self.pairs[at] == wanted, self.made[at], self.made[-1])
+
+    def _merge_rows(self, symbols: np.ndarray) -> np.ndarray:
+        """The ids of each row of numbered pieces after all merges; -1 fills the places that become free at its end."""
+        none, length = self.made[-1], symbols.shape[1]
+        done = np.full(symbols.shape, -1, np.int32)
+        rows, places = np.arange(len(symbols)), np.arange(length)
+        # Pairs by the place of their left part; the last place has none.
+        made = np.full(symbols.shape, none, np.int32)
+        made[:, :-1] = self._pieces_of(symbols[:, :-1], symbols[:, 1:])
+        for count in range(length, 0, -1):
+            left = made.argmin(axis=1)  # the next merge
+            piece = made[np.arange(len(rows)), left]
+            ended = piece == none
+            done[rows[ended], :count] = self.by_cost[symbols[ended]]
+            going = ~ended
+            rows, left, piece, symbols, made = rows[going], left[going], piece[going], symbols[going], made[going]
+            if not len(rows):
+                break
+            # What follows the pair moves up by one place.
+            behind = places[: count - 1] > left[:, None]
+            symbols = np.where(behind, symbols[:, 1:], symbols[:, :-1])
+            made = np.where(behind, made[:, 1:], made[:, :-1])
+            every = np.arange(len(rows))
+            symbols[every, left] = piece
+            made[every, left] = none
+            followed = np.flatnonzero(left < count - 2)
+            made[followed, left[followed]] = self._pieces_of(piece[followed], symbols[followed, left[followed] + 1])
+            later = np.flatnonzero(left)
+            made[later, left[later] - 1] = self._pieces_of(symbols[later, left[later] - 1], piece[later])
+        return done
+
     def _merge_short(self, word: str) -> list[str]:
         """Pieces of a word so short that a plain list of costs, by place, is the fastest agenda."""
         cost_of = self.costs.get
@@ -112,12 +198,12 @@ class PieceEncoder:
         if len(self.known) + len(distinct) > _KEPT:
             self.known = {}
         new = list(distinct - self.known.keys())
-        found = [self.merge(word) for word in new]
+        found = self.merge_all(new)
         # The library puts the white space before the first word itself.
         for word, ours, theirs in zip(new, found, self.library.encode([word[1:] or SPACE for word in new], num_threads=1)):
-            if ours != theirs and word != SPACE:
-                raise ValueError(f"{word[:100]!r} has the ids {ours[:100]}, but {theirs[:100]} in the library")
-        self.known.update((word, array("i", ids).tobytes()) for word, ids in zip(new, found))
+            if ours != array("i", theirs).tobytes() and word != SPACE:
+                raise ValueError(f"{word[:100]!r} has the ids {array('i', ours)[:100].tolist()}, but {theirs[:100]} in the library")
+        self.known.update(zip(new, found))
         known, end = self.known, self.end.to_bytes(4, "little")
         return [b"".join([known[word] for word in words]) + end for words in split]
 
@@ -167,7 +253,7 @@ def encode(docs: DataFrame, model: str | None = None, column: str = "text", deco
                 found = encoder.encode(part.column(column).to_pylist())
                 ends = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
-                texts = [pa.array(encoder.decode(ids.to_pylist()), pa.string())] if decoded else []
+                texts = [pa.array(encoder.decode([np.frombuffer(x, "<i4").tolist() for x in found]), pa.string())] if decoded else []
                 yield pa.RecordBatch.from_arrays([*(part.column(name) for name in names), ids, *texts], names=schema.names)
 
     return docs.select(*(F.col(f"`{name}`") for name in names), F.col(column)).mapInArrow(run, schema)

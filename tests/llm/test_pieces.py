@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import time
+from array import array
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -59,6 +61,23 @@ def test_both_agendas_agree():
         assert encoder._merge_short(word) == encoder._merge_long(word)
 
 
+def test_words_merged_together_have_the_ids_of_each():
+    encoder, rng = pieces.PieceEncoder(pieces.model_bytes(None)), random.Random(4)
+    # Made-up words; some of their characters have no piece of their own.
+    words = ["▁" + "".join(rng.choices("aeionrstthé.,$\n0日😀", [9] * 10 + [1] * 8, k=k)) for k in (0, 1, 2, 3, 8, 15, 63, 64) for _ in range(200)]
+    words += ["▁" + word for word in words]
+    assert encoder.merge_all(words) == [array("i", encoder.merge(word)).tobytes() for word in words]
+
+
+def test_new_words_are_not_merged_one_by_one(monkeypatch):
+    encoder = pieces.PieceEncoder(pieces.model_bytes(None))
+    words = ["".join(letters) for letters in itertools.product("aeinrst", repeat=5)]
+    alone = []
+    monkeypatch.setattr(encoder, "merge", lambda word: alone.append(word))
+    encoder.encode([" ".join(words)])
+    assert not alone
+
+
 def test_a_difference_from_the_library_stops_the_job(monkeypatch):
     encoder = pieces.PieceEncoder(pieces.model_bytes(None))
     monkeypatch.setattr(encoder, "merge", lambda word: [0])
