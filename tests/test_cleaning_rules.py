@@ -10,6 +10,7 @@ from __future__ import annotations
 import pytest
 
 from creditlake.plans.silver import clean
+from creditlake.sources import read_raw_sources
 from rows import sources
 
 
@@ -189,3 +190,12 @@ def test_sensitive_column_is_dropped_and_required(spark):
     assert "SSN" not in rows[0] and rows[0]["Name"] == "Ana"
     with pytest.raises(ValueError):
         clean(sources(spark, train=[{}], drop=("SSN",)))
+
+
+def test_whole_records_move_their_texts_as_one_column(spark, odd_dir):
+    raw = read_raw_sources(spark, odd_dir)
+    lazy, whole = clean(raw), clean(raw, whole=True)
+    assert whole.schema == lazy.schema
+    assert whole.count() > 0 and whole.exceptAll(lazy).isEmpty() and lazy.exceptAll(whole).isEmpty()
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "_texts" in plan(whole) and "_texts" not in plan(lazy)

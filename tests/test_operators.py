@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from creditlake.operators.grouping import dedup_keep_first, fill_from_group, packed_position
 from creditlake.operators.ordering import with_position
+from creditlake.operators.packing import packed_text, unpack_text
 
 
 def generated_rows(seed: int, n: int = 400):
@@ -78,3 +79,13 @@ def test_packed_position_orders_and_rejects_out_of_range(spark):
     huge = spark.createDataFrame([(0, 1 << 44)], "rank int, line long")
     with pytest.raises(PySparkException):
         huge.select(packed_position("rank", "line").alias("p")).filter(F.col("p") > 0).collect()
+
+
+def test_packed_texts_come_back_as_they_were(spark):
+    rnd = random.Random(8)
+    # Made-up cells of the characters and letters that packing itself uses.
+    cell = lambda: rnd.choice([None, "", "é 日\n", "".join(rnd.choices("\x1e\x1fens", k=rnd.randrange(5)))])
+    rows = [(i, cell(), cell(), cell()) for i in range(3000)]
+    df = spark.createDataFrame(rows, "i int, a string, b string, c string").repartition(3)
+    packed = df.select("i", packed_text(["a", "b", "c"]).alias("all"))
+    assert sorted(tuple(row) for row in unpack_text(packed, "all", ["a", "b", "c"]).collect()) == rows
